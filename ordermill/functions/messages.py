@@ -26,7 +26,7 @@ def value_text(value: str | Column = "value") -> Column:
 
 
 def _field_type(variant: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(variant, f"$.{name}"))
+    return F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant"))
 
 
 def _is_text(variant: Column, name: str) -> Column:
