@@ -7,7 +7,10 @@ reach the Parquet scan as pushed filters and a pruned read schema.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -38,3 +41,42 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if problems:
         raise ValueError(f"{path}: " + "; ".join(problems))
     return stored.select(*schema.fieldNames())
+
+
+class LayeredTable:
+    """A table read as one DataFrame over several Parquet locations, appended in one.
+
+    ``base`` locations are read but never written (a snapshot someone else
+    owns); appends go to ``own``, each into its own ``load_id`` partition, so
+    the rows of one append are found by partition pruning, never by comparing
+    whole tables.  Reading lists the locations that exist, so a table whose own
+    folder is still empty reads as its base alone.
+    """
+
+    def __init__(self, spark: SparkSession, base: list[str], own: str):
+        self.spark, self.base, self.own = spark, list(base), own
+
+    def own_rows(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.own)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def read(self) -> DataFrame:
+        frames = [self.spark.read.parquet(p) for p in self.base]
+        own = self.own_rows()
+        if own is not None:
+            frames.append(own.drop("load_id"))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def append(self, df: DataFrame) -> DataFrame:
+        """Append ``df`` and return the appended rows as stored."""
+        load_id = uuid.uuid4().hex
+        df.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(self.own)
+        stored = self.own_rows()
+        return stored.filter(F.col("load_id") == load_id).drop("load_id")
