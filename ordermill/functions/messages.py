@@ -73,7 +73,7 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
               .when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit(NOT_JSON))
               .when(~F.coalesce(F.col("_complete"), F.lit(False)), F.lit(INCOMPLETE)))
     ok = F.col("reason").isNull()
-    return (df.withColumn("value_text", text)
+    parsed = (df.withColumn("value_text", text)
             .withColumn("_v", parsed)
             .withColumn("_obj", is_object)
             .withColumn("_create", _time(v, "create_time"))
@@ -89,6 +89,17 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("update_time", F.when(ok, F.col("_update")))
             .withColumn("creator_id", F.when(ok, F.try_variant_get(v, "$.creator_id", "bigint")))
             .drop("_v", "_obj", "_create", "_update", "_complete"))
+    return _materialized(parsed)
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """Pass rows through a generator so later filters stay above the parse.
+
+    A filter on ``reason`` would otherwise be pushed below the projections,
+    and Catalyst would substitute the JSON parse into the condition once for
+    every field check.  Filters are never pushed below a generator's output.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def encode_order_json(df: DataFrame, columns: list[str]) -> Column:

@@ -47,7 +47,8 @@ class ParquetSink:
          .partitionBy(*self.partition_by).parquet(self.path))
 
     def replace(self, df: DataFrame) -> None:
-        writer = self._shaped(df).write.mode("overwrite")
+        """Replace the whole table, every partition included."""
+        writer = self._shaped(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.path)

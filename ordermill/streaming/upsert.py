@@ -9,6 +9,7 @@ restart writes the same values again, so the table ends the same.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +32,26 @@ def merge_changed_groups(batch: DataFrame, path: str, keys: list[str], partition
     the write no longer depends on the files it replaces.
     """
     spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    current = _existing(spark, path)
-    merged = batch
-    if current is not None:
-        existing = current.filter(F.col(partition_col).isin(touched))
-        kept = existing.join(batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch.select(*existing.columns))
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    # Each action on a micro-batch would run its plan (parse and state) again.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        current = _existing(spark, path)
+        merged = batch
+        if current is not None:
+            existing = current.filter(F.col(partition_col).isin(touched))
+            kept = existing.join(batch.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(batch.select(*existing.columns))
+            merged = merged.checkpoint(eager=True)
+        # One shuffle by the partition column: a few files per partition value
+        # instead of one per task and value; adaptive execution splits large ones.
+        merged = merged.hint("rebalance", partition_col)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
+    finally:
+        batch.unpersist()
 
 
 def upsert_stream(changes: DataFrame, path: str, checkpoint: str, keys: list[str], partition_col: str):
