@@ -133,6 +133,45 @@ def resume_load(source: DataFrame, target: LayeredTable, key: str = "order_id",
     return target.append(rows)
 
 
+def run_detail_job(spark: SparkSession, source: DataFrame, strategy: str, sinks: Sequence,
+                   log: RunLog | None = None, job: str = "detail", **params):
+    """Run one detail load by strategy name.
+
+    ``bookmark``: rows past the job's committed position (``log`` required);
+    ``since_midnight``: rows created since midnight of ``as_of``;
+    ``day_window``: days from ``start`` to midnight of ``as_of``;
+    ``id_chunk``: id chunks from ``start`` by ``step`` (``stop_at_gap`` optional);
+    ``resume``: rows above the first sink's highest key (``inclusive`` optional).
+    """
+    if strategy == "bookmark":
+        return bookmarked_load(spark, source, sinks, log, job, params.get("source_name", "source"),
+                               params.get("key", "order_id"))
+    if strategy == "since_midnight":
+        rows = to_detail(extract.since_midnight(source, params["as_of"]))
+        for sink in sinks:
+            sink.append(rows)
+        return None
+    if strategy == "day_window":
+        for sink in sinks:
+            day_window_backfill(source, sink, params.get("start", BACKFILL_START), params["as_of"])
+        return None
+    if strategy == "id_chunk":
+        for sink in sinks:
+            id_chunk_backfill(source, sink, params.get("key", "order_id"), params.get("start", 0),
+                              params.get("step", CHUNK_STEP), params.get("stop_at_gap", False))
+        return None
+    if strategy == "resume":
+        key = params.get("key", "order_id")
+        held = sinks[0].read(spark)
+        rows = source if held is None else extract.above_watermark(source, held, key,
+                                                                  params.get("inclusive", False))
+        rows = to_detail(rows)
+        for sink in sinks:
+            sink.append(rows)
+        return None
+    raise ValueError(f"unknown strategy {strategy!r}")
+
+
 # ---------------------------------------------------------------- queries
 
 def _order_source(spark, root):

@@ -231,3 +231,30 @@ SELECT user_mail, min(update_time) AS session_start, max(update_time) + INTERVAL
        count(*) AS orders
 FROM s GROUP BY user_mail, sid
 """
+
+
+def consume_orders_to_jdbc(messages: DataFrame, sink, checkpoint: str):
+    """Insert complete orders from the topic into a database table, exactly once.
+
+    Each micro-batch is written through the sink's JDBC writer.  Spark commits
+    JDBC writes per partition and replays a batch after a failure, so rows
+    whose ``order_id`` (from the message position) the table already holds in
+    the batch's id range are skipped; a replay only fills what is missing.
+    """
+    from pyspark import StorageLevel
+    orders = complete_order_stream(messages).select(order_id_from_position().alias("order_id"),
+                                                    *MESSAGE_ORDER_COLUMNS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lo_hi = batch.agg(F.min("order_id"), F.max("order_id")).first()
+            if lo_hi[0] is None:
+                return
+            held = sink.keys_in_range(batch.sparkSession, "order_id", lo_hi[0] - 1, lo_hi[1])
+            sink.append(batch if held is None else batch.join(held, "order_id", "left_anti"))
+        finally:
+            batch.unpersist()
+
+    return (orders.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
