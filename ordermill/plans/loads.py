@@ -8,8 +8,9 @@ sinks' layout, not from driver loops:
 * a bookmarked load fixes its key range ``(position, hi]`` in the run log
   before reading, skips keys a sink already holds in that range, and moves the
   position only after every sink is written;
-* day and chunk backfills write day or chunk partitions with dynamic
-  overwrite, so running them again replaces those slices instead of adding;
+* day and chunk backfills skip orders the sink already holds in their range,
+  so running them again adds nothing (a Parquet write commits as a whole, so
+  a failed write leaves nothing behind to skip);
 * resume and insert-only syncs start above what the target already holds.
 """
 
@@ -22,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions import meets_min_amount
+from ordermill.functions import meets_min_amount, ntz
 from ordermill.operators import audit, extract
 from ordermill.operators.summary import to_detail
 from ordermill.plans.progress import RunLog
@@ -88,18 +89,20 @@ def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log
 
 def day_window_backfill(source: DataFrame, sink: ParquetSink, start=BACKFILL_START,
                         as_of=BACKFILL_AS_OF, step: dt.timedelta = extract.DAY,
-                        audit_sink: ParquetSink | None = None) -> None:
+                        audit_sink: ParquetSink | None = None, key: str = "order_id") -> None:
     """Backfill ``[start, midnight(as_of))`` one window at a time, in one pass.
 
-    The sink is split by ``create_date`` and written with dynamic partition
-    overwrite, so a rerun over the same days replaces them.  Empty days do not
-    end the load.  The per-window audit (empty windows included) is written
-    beside it when ``audit_sink`` is given.
+    One read covers every window; empty days do not end the load.  Orders the
+    sink already holds in the range are skipped, so running the backfill again
+    over the same days adds nothing.  The per-window audit (empty windows
+    included) is appended to ``audit_sink`` when given.
     """
     rows = extract.day_windows(source, start, as_of, step).drop("window_start", "window_end")
-    sink.replace_partitions(to_detail(rows))
+    lo, hi = extract._as_datetime(start), extract.midnight(as_of)
+    in_range = (F.col("create_time") >= ntz(lo)) & (F.col("create_time") < ntz(hi))
+    sink.append_new(source.sparkSession, to_detail(rows), key, in_range)
     if audit_sink is not None:
-        audit_sink.replace(audit.audit_by_window(source, start, as_of, step))
+        audit_sink.append(audit.audit_by_window(source, start, as_of, step))
 
 
 def id_chunk_backfill(source: DataFrame, sink: ParquetSink, key: str = "order_id", start: int = 0,
@@ -109,18 +112,22 @@ def id_chunk_backfill(source: DataFrame, sink: ParquetSink, key: str = "order_id
 
     All chunks up to the highest key load, empty ones passed over; with
     ``stop_at_gap`` only the chunks before the first empty one load, as a
-    loop that stops at an empty chunk would.  The sink is split by ``chunk``
-    and written with dynamic overwrite, so a rerun replaces the chunks.
+    loop that stops at an empty chunk would.  Ids the sink already holds in
+    the loaded range are skipped, so a rerun adds nothing.
     """
-    rows = extract.chunks_before_gap(source, key, start, step) if stop_at_gap else source
-    rows = extract.id_chunks(rows, key, start, step)
-    sink.replace_partitions(to_detail(rows))
+    if stop_at_gap:
+        stop = extract.first_empty_chunk(source, key, start, step).select("first_missing_id").scalar()
+        rows = source.filter((F.col(key) >= start) & (F.col(key) < stop))
+        in_range = (F.col(key) >= start) & (F.col(key) < stop)
+    else:
+        rows = source.filter(F.col(key) >= start)
+        in_range = F.col(key) >= start
+    sink.append_new(source.sparkSession, to_detail(rows), key, in_range)
     if audit_sink is not None:
         report = audit.audit_by_chunk(source, key, start, step)
         if stop_at_gap:
-            stop = extract.first_empty_chunk(source, key, start, step).select("first_empty_chunk").scalar()
-            report = report.filter(F.col("chunk") < stop)
-        audit_sink.replace(report)
+            report = report.filter(F.col("chunk_lo") < stop)
+        audit_sink.append(report)
 
 
 def resume_load(source: DataFrame, target: LayeredTable, key: str = "order_id",
@@ -288,7 +295,7 @@ WHERE create_time >= TIMESTAMP '2022-03-12 00:00:00' AND create_time < TIMESTAMP
 def id_chunk_backfill_load(spark: SparkSession, root: str) -> DataFrame:
     """Backfill orders_ex in 50,000-id chunks from 0 to the highest id, with audit."""
     run = new_run_folder(spark, "chunk-backfill")
-    sink = ParquetSink(f"{run}/warehouse/order_dwd_ex2", partition_by=("chunk",), name="warehouse")
+    sink = ParquetSink(f"{run}/warehouse/order_dwd_ex2", partition_by=("create_date",), name="warehouse")
     source = read_table(spark, root, "orders_ex")
     id_chunk_backfill(source, sink, audit_sink=ParquetSink(f"{run}/audit", name="audit"))
     return _read_or_empty(spark, sink, source).select(*source.columns, "create_date")
@@ -302,7 +309,7 @@ SELECT *, CAST(create_time AS DATE) AS create_date FROM orders_ex WHERE order_id
 def id_chunk_backfill_stop_at_gap(spark: SparkSession, root: str) -> DataFrame:
     """Id-chunk backfill that stops at the first chunk holding no source row."""
     run = new_run_folder(spark, "chunk-backfill-gap")
-    sink = ParquetSink(f"{run}/warehouse/order_dwd_ex2", partition_by=("chunk",), name="warehouse")
+    sink = ParquetSink(f"{run}/warehouse/order_dwd_ex2", partition_by=("create_date",), name="warehouse")
     source = read_table(spark, root, "orders_ex")
     id_chunk_backfill(source, sink, stop_at_gap=True, audit_sink=ParquetSink(f"{run}/audit", name="audit"))
     return _read_or_empty(spark, sink, source).select(*source.columns, "create_date")

@@ -3,6 +3,8 @@
 Every sink can append a DataFrame, read itself back, and list the keys it
 already holds in a key range.  The last lets a retried load skip rows a
 failed attempt already wrote, so a retry leaves each row once in each sink.
+Sinks only ever add files; replacing a table is done by publishing a new
+version (see ``ordermill.plans.warehouse.publish_version``).
 """
 
 from __future__ import annotations
@@ -39,20 +41,6 @@ class ParquetSink:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.path)
 
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Replace exactly the partitions ``df`` has rows for (dynamic overwrite)."""
-        if not self.partition_by:
-            raise ValueError("replace_partitions needs a partitioned sink")
-        (self._shaped(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by).parquet(self.path))
-
-    def replace(self, df: DataFrame) -> None:
-        """Replace the whole table, every partition included."""
-        writer = self._shaped(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.path)
-
     def _shaped(self, df: DataFrame) -> DataFrame:
         if self.partition_by:
             return df.hint("rebalance", *self.partition_by)
@@ -68,6 +56,22 @@ class ParquetSink:
         held = self.read(spark)
         return None if held is None else _range(held, key, lo, hi).select(key).distinct()
 
+    def held_keys(self, spark: SparkSession, key: str, condition) -> DataFrame | None:
+        """Distinct keys of stored rows meeting ``condition`` (pushed to the scan)."""
+        held = self.read(spark)
+        return None if held is None else held.filter(condition).select(key).distinct()
+
+    def append_new(self, spark: SparkSession, df: DataFrame, key: str, condition) -> DataFrame:
+        """Append the rows of ``df`` whose key the sink does not hold among rows meeting ``condition``.
+
+        Running the same load again appends nothing, and nothing is ever
+        deleted.  Returns the rows appended (as a plan over ``df``).
+        """
+        held = self.held_keys(spark, key, condition)
+        rows = df if held is None else df.join(held, key, "left_anti")
+        self.append(rows)
+        return rows
+
 
 @dataclass
 class CatalogSink:

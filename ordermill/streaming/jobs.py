@@ -20,7 +20,7 @@ from ordermill.plans.messages import COMPLETE_ORDERS_SQL
 from ordermill.schemas import MESSAGE_ORDER_COLUMNS, ORDER_COLUMNS, ORDER_SCHEMA
 from ordermill.session import new_run_folder
 from ordermill.sources.topic import read_table_stream, read_topic_stream, write_topic_stream
-from ordermill.streaming.upsert import upsert_stream
+from ordermill.streaming.upsert import current_rows, upsert_stream
 
 ORDER_TOPIC = "shop-orders"
 ID_BITS_FOR_OFFSET = 40
@@ -139,9 +139,8 @@ def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("order_count"),
                     F.sum("good_count").cast("bigint").alias("good_count"),
                     F.sum("amount").alias("amount")))
-    _await(upsert_stream(changes, f"{run}/summary", f"{run}/checkpoint",
-                         ["status", "city", "create_date"], "create_date"))
-    return spark.read.parquet(f"{run}/summary").select(
+    _await(upsert_stream(changes, f"{run}/summary", f"{run}/checkpoint", "create_date"))
+    return current_rows(spark, f"{run}/summary", ["status", "city", "create_date"]).select(
         "status", "city", "order_count", "good_count", "amount", "create_date")
 
 
@@ -164,9 +163,9 @@ def stream_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
                .select(F.col("w.start").alias("window_start"), "status", "orders", "amount",
                        F.to_date(F.col("w.start")).alias("window_date")))
-    _await(upsert_stream(changes, f"{run}/hourly", f"{run}/checkpoint", ["window_start", "status"],
-                         "window_date"))
-    return spark.read.parquet(f"{run}/hourly").select("window_start", "status", "orders", "amount")
+    _await(upsert_stream(changes, f"{run}/hourly", f"{run}/checkpoint", "window_date"))
+    return current_rows(spark, f"{run}/hourly", ["window_start", "status"]).select(
+        "window_start", "status", "orders", "amount")
 
 
 STREAM_HOURLY_ORDER_COUNTS_SQL = f"""
@@ -174,15 +173,12 @@ SELECT date_trunc('hour', update_time) AS window_start, status, count(*) AS orde
 FROM ({COMPLETE_ORDERS_SQL}) GROUP BY ALL
 """
 
-UPSERT_BUCKETS = 16
-
-
 def stream_order_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Keep one current row per (user_mail, creator_id) from the topic stream.
 
     The aggregation state holds each order's latest message (latest
-    update_time, then arrival, partition and offset); changed orders are merged
-    into a table split into hash buckets of the key.
+    update_time, then arrival, partition and offset); every batch appends the
+    orders it changed, and the current table is the latest row per order.
     """
     run = new_run_folder(spark, "stream-upsert")
     orders = complete_order_stream(captured_topic(spark, root)).filter(F.col("creator_id").isNotNull())
@@ -190,11 +186,10 @@ def stream_order_upsert(spark: SparkSession, root: str) -> DataFrame:
     latest = (orders.groupBy("user_mail", "creator_id")
               .agg(F.max_by(F.struct(*fields), F.struct("update_time", "timestamp", "partition", "offset"))
                    .alias("v"))
-              .select("user_mail", "creator_id", *[F.col(f"v.{f}").alias(f) for f in fields],
-                      F.pmod(F.xxhash64("user_mail", "creator_id"), F.lit(UPSERT_BUCKETS)).cast("int")
-                      .alias("bucket")))
-    _await(upsert_stream(latest, f"{run}/orders", f"{run}/checkpoint", ["user_mail", "creator_id"], "bucket"))
-    return spark.read.parquet(f"{run}/orders").select("user_mail", "creator_id", *fields)
+              .select("user_mail", "creator_id", *[F.col(f"v.{f}").alias(f) for f in fields]))
+    _await(upsert_stream(latest, f"{run}/orders", f"{run}/checkpoint"))
+    return current_rows(spark, f"{run}/orders", ["user_mail", "creator_id"]).select(
+        "user_mail", "creator_id", *fields)
 
 
 STREAM_ORDER_UPSERT_SQL = f"""

@@ -1,63 +1,44 @@
-"""Keep a Parquet table current from a streaming aggregate's changed rows.
+"""Keep a table current from a streaming aggregate's changed rows, by appending.
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the full
-current value of every group that changed.  Each batch replaces those groups
-in the table: only the table partitions the batch touches are read, merged
-and overwritten (dynamic partition overwrite).  Replaying a batch after a
-restart writes the same values again, so the table ends the same.
+current value of every group that changed.  Each batch is appended to a
+change table with its batch id; the current table is the latest row per
+group (highest batch id).  Nothing is rewritten or deleted, each batch costs
+only its own rows, and replaying a batch after a restart appends rows equal to
+the ones it already wrote, so the current table ends the same.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH = "batch_id"
 
-def _existing(spark, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
-def merge_changed_groups(batch: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
-    """Replace the groups in ``batch`` (by ``keys``) inside the table at ``path``.
-
-    The touched partition values are few per batch (a handful of days or
-    buckets) and are listed on the driver to prune the read.  The merged rows
-    are checkpointed to the shared checkpoint folder before the overwrite, so
-    the write no longer depends on the files it replaces.
-    """
-    spark = batch.sparkSession
-    # Each action on a micro-batch would run its plan (parse and state) again.
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        if not touched:
-            return
-        current = _existing(spark, path)
-        merged = batch
-        if current is not None:
-            existing = current.filter(F.col(partition_col).isin(touched))
-            kept = existing.join(batch.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(batch.select(*existing.columns))
-            merged = merged.checkpoint(eager=True)
-        # One shuffle by the partition column: a few files per partition value
-        # instead of one per task and value; adaptive execution splits large ones.
-        merged = merged.hint("rebalance", partition_col)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
-    finally:
-        batch.unpersist()
-
-
-def upsert_stream(changes: DataFrame, path: str, checkpoint: str, keys: list[str], partition_col: str):
-    """Start a stream that merges each batch of changed groups into ``path``."""
+
+def append_changes(batch: DataFrame, batch_id: int, path: str, partition_col: str | None = None) -> None:
+    """Append one micro-batch of changed groups, tagged with its batch id."""
+    rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    writer = rows.write.mode("append")
+    if partition_col:
+        # One shuffle by the partition column: a few files per value instead
+        # of one per task and value; adaptive execution splits large ones.
+        writer = rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col)
+    writer.parquet(path)
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The latest appended row of each group (partial aggregate, then one shuffle by key)."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != BATCH]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def upsert_stream(changes: DataFrame, path: str, checkpoint: str, partition_col: str | None = None):
+    """Start a stream appending each batch of changed groups to the change table at ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_changed_groups(batch, path, keys, partition_col)
+        append_changes(batch, batch_id, path, partition_col)
 
     return (changes.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -50,7 +50,7 @@ def test_backfill_rerun_keeps_each_row_once(spark, root):
     run = new_run_folder(spark, "t-rerun")
     src = read_table(spark, root, "orders_ex")
     day = ParquetSink(f"{run}/day", partition_by=("create_date",))
-    chunk = ParquetSink(f"{run}/chunk", partition_by=("chunk",))
+    chunk = ParquetSink(f"{run}/chunk")
     for _ in range(2):
         loads.day_window_backfill(src, day)
         loads.id_chunk_backfill(src, chunk, step=1000)

@@ -76,14 +76,14 @@ def test_summary_restart_gives_same_table(spark, root):
         changes = (orders.filter(F.col("amount") >= 10).withColumn("create_date", F.to_date("create_time"))
                    .groupBy("status", "city", "create_date")
                    .agg(F.count(F.lit(1)).alias("order_count"), F.sum("amount").alias("amount")))
-        q = upsert_stream(changes, f"{run}/summary", f"{run}/ck", ["status", "city", "create_date"],
-                          "create_date")
+        q = upsert_stream(changes, f"{run}/summary", f"{run}/ck", "create_date")
         q.awaitTermination()
 
     for i in range(4):
         _write_part(msgs, topic, 4, i)
         step()
-    got = spark.read.parquet(f"{run}/summary")
+    from ordermill.streaming.upsert import current_rows
+    got = current_rows(spark, f"{run}/summary", ["status", "city", "create_date"])
     assert got.groupBy("status", "city", "create_date").count().filter("count > 1").count() == 0
     assert got.agg(F.sum("order_count")).first()[0] == streaming.stream_daily_summary(spark, root) \
         .agg(F.sum("order_count")).first()[0]
