@@ -120,10 +120,13 @@ def first_empty_chunk(df: DataFrame, key: str = "order_id", start: int = 0,
     One row: the first empty chunk number, its first id, and the rows before
     it.  Found from the per-chunk counts alone: the first empty chunk is 0 if
     chunk 0 is empty, else the smallest ``c + 1`` over present chunks ``c``
-    whose successor is absent (an anti join over chunk numbers).
+    whose successor is absent (an anti join over chunk numbers).  The chunk
+    list is as long as the key range divided by ``step``, not the row count.
     """
     spark = df.sparkSession
-    counts = chunk_counts(df, key, start, step)
+    # One row per non-empty chunk, used by several subqueries below: written to
+    # the checkpoint folder once, so the key column is scanned once.
+    counts = chunk_counts(df, key, start, step).checkpoint()
     present = counts.select("chunk")
     candidates = (present.select((F.col("chunk") + 1).alias("chunk"))
                   .unionByName(spark.range(1).select(F.lit(0).cast("bigint").alias("chunk"))))

@@ -32,7 +32,9 @@ def order_sequence(df: DataFrame, who: str = "user_mail", when: str = "create_ti
     inner = Window.partitionBy(who, "_bkt").orderBy(when, tie)
     b = (b.withColumn("_rn", F.row_number().over(inner))
          .withColumn("_prev", F.lag(when).over(inner)))
-    buckets = b.groupBy(who, "_bkt").agg(F.count(F.lit(1)).alias("_n"), F.max(when).alias("_last"))
+    # Summarised from the windowed rows: already partitioned by (buyer, bucket),
+    # so the aggregate needs no shuffle and the input is computed once.
+    buckets = b.groupBy(who, "_bkt").agg(F.max("_rn").alias("_n"), F.max(when).alias("_last"))
     across = Window.partitionBy(who).orderBy("_bkt")
     buckets = (buckets
                .withColumn("_before", F.coalesce(F.sum("_n").over(across.rowsBetween(
@@ -59,7 +61,7 @@ def sessions(df: DataFrame, who: str = "user_mail", when: str = "update_time",
     b = _bucketed(df.select(who, when), who, when, bucket_seconds)
     inner = Window.partitionBy(who, "_bkt").orderBy(when)
     b = b.withColumn("_prev", F.lag(when).over(inner))
-    buckets = b.groupBy(who, "_bkt").agg(F.max(when).alias("_last"))
+    buckets = b.groupBy(who, "_bkt").agg(F.max(when).alias("_last"))  # no shuffle: see order_sequence
     across = Window.partitionBy(who).orderBy("_bkt")
     buckets = buckets.withColumn("_prev_last", F.lag("_last").over(across)).drop("_last")
     b = b.join(buckets, [who, "_bkt"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.runlog import committed_positions
@@ -25,23 +25,26 @@ class RunLog:
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         self.spark, self.path, self.history = spark, path, history
 
-    def _own(self) -> DataFrame:
+    def _own(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+                return None
             raise
 
     def runs(self) -> DataFrame:
         """One row per run in its latest state, history included."""
         own = self._own()
+        if own is None:
+            if self.history is None:
+                return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+            return self.history.select(*RUN_LOG_SCHEMA.fieldNames())
         rank = F.coalesce(*[F.when(F.col("state") == s, F.lit(r)) for s, r in _STATE_RANK.items()],
                           F.lit(0))
-        latest = (own.withColumn("_rank", rank)
-                  .withColumn("_n", F.row_number().over(
-                      Window.partitionBy("run_id").orderBy(F.col("_rank").desc())))
-                  .filter(F.col("_n") == 1).drop("_rank", "_n"))
+        fields = [c for c in RUN_LOG_SCHEMA.fieldNames() if c != "run_id"]
+        latest = (own.groupBy("run_id").agg(F.max_by(F.struct(*fields), rank).alias("_r"))
+                  .select("run_id", *[F.col(f"_r.{c}").alias(c) for c in fields]))
         if self.history is not None:
             latest = self.history.select(*RUN_LOG_SCHEMA.fieldNames()).unionByName(latest)
         return latest
