@@ -60,3 +60,10 @@ def wall_clock_to_instant(c: str | Column) -> Column:
     """The instant (``TIMESTAMP``) of a wall-clock time read as UTC."""
     seconds = exact_seconds_between(c, F.expr(EPOCH_NTZ))
     return F.timestamp_micros((seconds * 1000000).cast("bigint"))
+
+
+def backdate_create_time(status: str | Column, update_time: str | Column, minutes: str | Column) -> Column:
+    """Creation time of a fed order: the update time if unpaid, else ``minutes`` earlier."""
+    st, up = _col(status), _col(update_time)
+    mins = _col(minutes) if isinstance(minutes, (str, Column)) else F.lit(minutes)
+    return F.when(st == "unpaid", up).otherwise(F.timestamp_add("MINUTE", -mins, up))

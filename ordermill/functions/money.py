@@ -28,3 +28,9 @@ def has_whole_cents(c: str | Column = "amount") -> Column:
     """True when the amount has at most two digits after the point; NULL for NULL or NaN."""
     hundredths = _exact(c) * 100
     return hundredths == F.floor(hundredths)
+
+
+def cents_to_amount(cents: str | Column) -> Column:
+    """Integer cents as a two-decimal amount (double)."""
+    col = F.col(cents) if isinstance(cents, str) else cents
+    return F.round(col / 100, 2).cast("double")

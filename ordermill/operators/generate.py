@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import ntz
+from ordermill.functions.clock import backdate_create_time
+from ordermill.functions.money import cents_to_amount
 
 # Order statuses of the feed, in the feed's order.
 STATUSES = ["unpaid", "paid", "cancel", "shipping", "finished"]
@@ -48,11 +50,10 @@ def generate_orders(spark: SparkSession, n: int, seed: int = 0,
         status.alias("status"),
         (draw(seed, "goods") % 10 + 1).cast("int").alias("good_count"),
         F.concat(F.lit("city_"), (draw(seed, "city") % CITIES).cast("string")).alias("city"),
-        ((draw(seed, "cents") % 99001 + 1000) / 100).cast("double").alias("amount"),
+        cents_to_amount(draw(seed, "cents") % 99001 + 1000).alias("amount"),
         update.alias("update_time"),
         back.alias("_age"))
-    create = F.when(F.col("status") == "unpaid", F.col("update_time")).otherwise(
-        F.timestamp_add("MINUTE", -F.col("_age"), F.col("update_time")))
+    create = backdate_create_time("status", "update_time", "_age")
     df = df.withColumn("create_time", create).select(
         "order_id", "user_mail", "status", "good_count", "city", "amount", "create_time", "update_time")
     if increment_id:

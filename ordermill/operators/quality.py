@@ -24,20 +24,25 @@ def _too_long(name: str) -> F.Column:
 def flag_order_violations(orders: DataFrame, key: str = "order_id") -> DataFrame:
     """Add ``has_null``, ``too_long``, ``repeated_id`` and ``nan_amount`` flags.
 
-    ``repeated_id`` comes from a count over a window partitioned by the key: one
-    shuffle on ``order_id``, whose values are close to unique, so no task gets
-    more than a handful of rows per key.
+    ``repeated_id`` joins the rows with the ids held more than once.  Those ids
+    are counted with a partial aggregate, so many copies of one id are combined
+    on each executor first, and adaptive execution splits the join partition of
+    a heavily copied id instead of sending all its rows to one task.
     """
     has_null = F.lit(False)
     for c in ORDER_COLUMNS:
         has_null = has_null | F.col(c).isNull()
     too_long = _too_long("user_mail") | _too_long("city") | _too_long("status")
-    per_key = F.count(F.lit(1)).over(Window.partitionBy(key))
-    repeated = F.col(key).isNotNull() & (per_key > 1)
-    return (orders.withColumn("has_null", has_null)
+    repeated_ids = (orders.filter(F.col(key).isNotNull()).groupBy(key)
+                    .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+                    .select(key, F.lit(True).alias("_repeated")))
+    repeated = F.coalesce(F.col("_repeated"), F.lit(False))
+    return (orders.join(repeated_ids, key, "left").select(*orders.columns, "_repeated")
+            .withColumn("has_null", has_null)
             .withColumn("too_long", too_long)
             .withColumn("repeated_id", repeated)
-            .withColumn("nan_amount", is_nan("amount")))
+            .withColumn("nan_amount", is_nan("amount"))
+            .drop("_repeated"))
 
 
 def violation_verdict() -> F.Column:
