@@ -31,6 +31,7 @@ from ordermill.schemas import ORDER_COLUMNS
 from ordermill.session import new_run_folder
 from ordermill.sources.sinks import ParquetSink
 from ordermill.sources.tables import LayeredTable, read_table
+from ordermill.plans.sqltext import with_plain_amounts
 
 BACKFILL_START = dt.datetime(2022, 3, 12)
 BACKFILL_AS_OF = dt.datetime(2022, 7, 1, 10, 0, 0)
@@ -208,12 +209,12 @@ def _read_or_empty(spark, sink, source: DataFrame) -> DataFrame:
     return df
 
 
-BOOKMARKED_DETAIL_LOAD_SQL = """
+BOOKMARKED_DETAIL_LOAD_SQL = with_plain_amounts("""
 SELECT *, CAST(create_time AS DATE) AS create_date FROM shop_orders
 WHERE amount >= 10 AND order_id > coalesce((
   SELECT hi_key FROM load_runs WHERE job = 'orders_to_wh' AND state = 'committed' AND hi_key IS NOT NULL
   ORDER BY run_id DESC LIMIT 1), -9223372036854775808)
-"""
+""")
 
 
 def failure_between_sinks_recovery(spark: SparkSession, root: str) -> DataFrame:
@@ -266,10 +267,10 @@ def since_midnight_detail_load(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, warehouse, _order_source(spark, root))
 
 
-SINCE_MIDNIGHT_DETAIL_LOAD_SQL = """
+SINCE_MIDNIGHT_DETAIL_LOAD_SQL = with_plain_amounts("""
 SELECT *, CAST(create_time AS DATE) AS create_date FROM shop_orders
 WHERE create_time >= TIMESTAMP '2022-06-20 00:00:00' AND amount >= 10
-"""
+""")
 
 
 def _ex_columns(df: DataFrame) -> list[str]:
@@ -285,11 +286,11 @@ def day_window_backfill_load(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, sink, source).select(*source.columns, "create_date")
 
 
-DAY_WINDOW_BACKFILL_LOAD_SQL = """
+DAY_WINDOW_BACKFILL_LOAD_SQL = with_plain_amounts("""
 SELECT *, CAST(create_time AS DATE) AS create_date FROM orders_ex
 WHERE create_time >= TIMESTAMP '2022-03-12 00:00:00' AND create_time < TIMESTAMP '2022-07-01 00:00:00'
   AND amount >= 10
-"""
+""")
 
 
 def id_chunk_backfill_load(spark: SparkSession, root: str) -> DataFrame:
@@ -301,9 +302,9 @@ def id_chunk_backfill_load(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, sink, source).select(*source.columns, "create_date")
 
 
-ID_CHUNK_BACKFILL_LOAD_SQL = """
+ID_CHUNK_BACKFILL_LOAD_SQL = with_plain_amounts("""
 SELECT *, CAST(create_time AS DATE) AS create_date FROM orders_ex WHERE order_id >= 0 AND amount >= 10
-"""
+""")
 
 
 def id_chunk_backfill_stop_at_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -315,13 +316,13 @@ def id_chunk_backfill_stop_at_gap(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, sink, source).select(*source.columns, "create_date")
 
 
-ID_CHUNK_BACKFILL_STOP_AT_GAP_SQL = f"""
+ID_CHUNK_BACKFILL_STOP_AT_GAP_SQL = with_plain_amounts(f"""
 WITH chunks AS (SELECT DISTINCT order_id // {CHUNK_STEP} AS c FROM orders_ex WHERE order_id >= 0),
 stop AS (SELECT min(k) AS k FROM (SELECT 0 AS k UNION ALL SELECT c + 1 FROM chunks)
          WHERE k NOT IN (SELECT c FROM chunks))
 SELECT *, CAST(create_time AS DATE) AS create_date FROM orders_ex
 WHERE order_id >= 0 AND order_id < (SELECT k FROM stop) * {CHUNK_STEP} AND amount >= 10
-"""
+""")
 
 
 def _target(spark, root, run) -> LayeredTable:
@@ -334,11 +335,11 @@ def resume_detail_load(spark: SparkSession, root: str) -> DataFrame:
     return resume_load(read_table(spark, root, "orders_ex"), _target(spark, root, run))
 
 
-RESUME_DETAIL_LOAD_SQL = """
+RESUME_DETAIL_LOAD_SQL = with_plain_amounts("""
 SELECT *, CAST(create_time AS DATE) AS create_date FROM orders_ex
 WHERE amount >= 10 AND (order_id > (SELECT max(order_id) FROM detail_target)
                         OR (SELECT max(order_id) FROM detail_target) IS NULL)
-"""
+""")
 
 
 def resume_detail_load_inclusive(spark: SparkSession, root: str) -> DataFrame:
@@ -347,8 +348,8 @@ def resume_detail_load_inclusive(spark: SparkSession, root: str) -> DataFrame:
     return resume_load(read_table(spark, root, "orders_ex"), _target(spark, root, run), inclusive=True)
 
 
-RESUME_DETAIL_LOAD_INCLUSIVE_SQL = """
+RESUME_DETAIL_LOAD_INCLUSIVE_SQL = with_plain_amounts("""
 SELECT *, CAST(create_time AS DATE) AS create_date FROM orders_ex
 WHERE amount >= 10 AND (order_id >= (SELECT max(order_id) FROM detail_target)
                         OR (SELECT max(order_id) FROM detail_target) IS NULL)
-"""
+""")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import messages
 from ordermill.sources.tables import read_table
+from ordermill.plans.sqltext import with_plain_amounts
 
 # Message text and its reason for not being an order (NULL when complete).
-MESSAGE_CHECKS_SQL = r"""
+MESSAGE_CHECKS_SQL = with_plain_amounts(r"""
 SELECT * EXCLUDE (j),
   CASE WHEN value IS NULL THEN 'null_value'
        WHEN value_text IS NULL THEN 'bad_utf8'
@@ -30,10 +31,10 @@ SELECT * EXCLUDE (j),
   END AS reason
 FROM (SELECT *, CASE WHEN coalesce(json_valid(value_text), false) THEN value_text END AS j
       FROM (SELECT *, try(decode(value)) AS value_text FROM order_messages))
-"""
+""")
 
 # Complete-order messages with their parsed fields.
-COMPLETE_ORDERS_SQL = f"""
+COMPLETE_ORDERS_SQL = with_plain_amounts(f"""
 SELECT topic, "partition", "offset", "timestamp",
        json_extract_string(value_text, '$.user_mail') AS user_mail,
        json_extract_string(value_text, '$.status') AS status,
@@ -44,7 +45,7 @@ SELECT topic, "partition", "offset", "timestamp",
        CAST(json_extract_string(value_text, '$.update_time') AS TIMESTAMP) AS update_time,
        CAST(json_extract(value_text, '$.creator_id') AS BIGINT) AS creator_id
 FROM ({MESSAGE_CHECKS_SQL}) WHERE reason IS NULL
-"""
+""")
 
 
 def topic_message_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -65,9 +66,9 @@ def malformed_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return messages.quarantined(read_table(spark, root, "order_messages"))
 
 
-MALFORMED_MESSAGE_QUARANTINE_SQL = f"""
+MALFORMED_MESSAGE_QUARANTINE_SQL = with_plain_amounts(f"""
 SELECT topic, "partition", "offset", reason, value_text FROM ({MESSAGE_CHECKS_SQL}) WHERE reason IS NOT NULL
-"""
+""")
 
 
 def message_retry_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -101,10 +102,10 @@ def message_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     return messages.arrival_lag(read_table(spark, root, "order_messages"))
 
 
-MESSAGE_ARRIVAL_LAG_SQL = f"""
+MESSAGE_ARRIVAL_LAG_SQL = with_plain_amounts(f"""
 SELECT topic, "partition", count(*) AS orders, max(lag) AS max_lag_seconds,
        count(*) FILTER (WHERE lag > 3600) AS late_orders
 FROM (SELECT *, CAST(trunc((epoch_us("timestamp") - epoch_us(update_time)) / 1000000) AS BIGINT) AS lag
       FROM ({COMPLETE_ORDERS_SQL}))
 GROUP BY ALL
-"""
+""")

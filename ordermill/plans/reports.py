@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import analytics, summary, versions, sequence
 from ordermill.sources.tables import read_table
+from ordermill.plans.sqltext import with_plain_amounts
 
 
 def city_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -14,13 +15,13 @@ def city_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.city_daily_revenue(read_table(spark, root, "detail_target"))
 
 
-CITY_DAILY_REVENUE_SQL = """
+CITY_DAILY_REVENUE_SQL = with_plain_amounts("""
 SELECT city, create_date, count(*) AS orders,
        CAST(coalesce(sum(good_count), 0) AS BIGINT) AS goods,
        coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS amount,
        count(*) FILTER (WHERE isnan(amount)) AS nan_rows
 FROM detail_target GROUP BY city, create_date
-"""
+""")
 
 
 def status_mix_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -28,11 +29,11 @@ def status_mix_by_day(spark: SparkSession, root: str) -> DataFrame:
     return analytics.status_mix_by_day(read_table(spark, root, "detail_target"))
 
 
-STATUS_MIX_BY_DAY_SQL = """
+STATUS_MIX_BY_DAY_SQL = with_plain_amounts("""
 SELECT create_date, status, orders, orders / sum(orders) OVER (PARTITION BY create_date) AS share
 FROM (SELECT create_date, lower(trim(status)) AS status, count(*) AS orders
       FROM detail_target GROUP BY ALL)
-"""
+""")
 
 
 def summary_with_rollups(spark: SparkSession, root: str) -> DataFrame:
@@ -41,12 +42,12 @@ def summary_with_rollups(spark: SparkSession, root: str) -> DataFrame:
     return summary.summary_rollups(summary.daily_order_summary(detail))
 
 
-SUMMARY_WITH_ROLLUPS_SQL = """
+SUMMARY_WITH_ROLLUPS_SQL = with_plain_amounts("""
 SELECT CAST(3 - (grouping(status) + grouping(city) + grouping(create_date)) AS INTEGER) AS level,
        status, city, create_date, count(order_id) AS order_count,
        CAST(sum(good_count) AS BIGINT) AS good_count, sum(amount) AS amount
 FROM detail_target GROUP BY ROLLUP (create_date, city, status)
-"""
+""")
 
 
 def top_cities_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -54,14 +55,14 @@ def top_cities_by_day(spark: SparkSession, root: str) -> DataFrame:
     return analytics.top_cities_by_day(read_table(spark, root, "detail_target"))
 
 
-TOP_CITIES_BY_DAY_SQL = """
+TOP_CITIES_BY_DAY_SQL = with_plain_amounts("""
 SELECT create_date, city, CAST(revenue AS DOUBLE) AS revenue, CAST(rank AS INTEGER) AS rank FROM (
   SELECT create_date, city, revenue, rank() OVER (PARTITION BY create_date ORDER BY revenue DESC) AS rank
   FROM (SELECT create_date, city,
                coalesce(sum(CAST(CASE WHEN NOT isnan(amount) THEN amount END AS DECIMAL(38, 10))), 0) AS revenue
         FROM detail_target WHERE city IS NOT NULL GROUP BY ALL))
 WHERE rank <= 5
-"""
+""")
 
 
 def buyer_daily_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -69,11 +70,11 @@ def buyer_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     return analytics.buyer_daily_activity(read_table(spark, root, "detail_target"))
 
 
-BUYER_DAILY_ACTIVITY_SQL = """
+BUYER_DAILY_ACTIVITY_SQL = with_plain_amounts("""
 SELECT user_mail, create_date, count(*) AS orders,
        coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS amount
 FROM detail_target WHERE user_mail IS NOT NULL GROUP BY ALL
-"""
+""")
 
 
 def distinct_buyers_by_city_day(spark: SparkSession, root: str) -> DataFrame:
@@ -81,9 +82,9 @@ def distinct_buyers_by_city_day(spark: SparkSession, root: str) -> DataFrame:
     return analytics.distinct_buyers(read_table(spark, root, "detail_target"))
 
 
-DISTINCT_BUYERS_BY_CITY_DAY_SQL = """
+DISTINCT_BUYERS_BY_CITY_DAY_SQL = with_plain_amounts("""
 SELECT city, create_date, count(DISTINCT user_mail) AS buyers FROM detail_target GROUP BY ALL
-"""
+""")
 
 
 def approx_distinct_buyers_by_city_day(spark: SparkSession, root: str) -> DataFrame:
@@ -101,11 +102,11 @@ def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
     return analytics.hour_of_day_profile(read_table(spark, root, "detail_target"))
 
 
-HOUR_OF_DAY_PROFILE_SQL = """
+HOUR_OF_DAY_PROFILE_SQL = with_plain_amounts("""
 SELECT CAST(hour(create_time) AS INTEGER) AS hour, count(*) AS orders,
        avg(amount) FILTER (WHERE NOT isnan(amount)) AS avg_amount
 FROM detail_target GROUP BY ALL
-"""
+""")
 
 
 def order_status_latency(spark: SparkSession, root: str) -> DataFrame:
@@ -113,11 +114,11 @@ def order_status_latency(spark: SparkSession, root: str) -> DataFrame:
     return analytics.order_status_latency(read_table(spark, root, "detail_target"))
 
 
-ORDER_STATUS_LATENCY_SQL = """
+ORDER_STATUS_LATENCY_SQL = with_plain_amounts("""
 SELECT status, count(*) AS orders, avg(epoch(update_time) - epoch(create_time)) AS avg_seconds,
        CAST(max(trunc(epoch(update_time) - epoch(create_time))) AS BIGINT) AS max_seconds
 FROM detail_target GROUP BY ALL
-"""
+""")
 
 
 def cancel_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
@@ -125,11 +126,11 @@ def cancel_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
     return analytics.cancel_rate_by_city(read_table(spark, root, "detail_target"))
 
 
-CANCEL_RATE_BY_CITY_SQL = """
+CANCEL_RATE_BY_CITY_SQL = with_plain_amounts("""
 SELECT city, count(*) AS orders, count(*) FILTER (WHERE lower(trim(status)) = 'cancel') AS cancelled,
        (count(*) FILTER (WHERE lower(trim(status)) = 'cancel')) / count(*) AS cancel_rate
 FROM detail_target GROUP BY ALL
-"""
+""")
 
 
 def running_city_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -137,14 +138,14 @@ def running_city_revenue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.running_city_revenue(read_table(spark, root, "detail_target"))
 
 
-RUNNING_CITY_REVENUE_SQL = """
+RUNNING_CITY_REVENUE_SQL = with_plain_amounts("""
 SELECT city, create_date, day_amount,
        sum(day_amount) OVER (PARTITION BY city ORDER BY create_date
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_amount
 FROM (SELECT city, create_date,
              coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS day_amount
       FROM detail_target WHERE city IS NOT NULL GROUP BY ALL)
-"""
+""")
 
 
 def amount_band_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +153,7 @@ def amount_band_counts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.amount_band_counts(read_table(spark, root, "shop_orders"))
 
 
-AMOUNT_BAND_COUNTS_SQL = """
+AMOUNT_BAND_COUNTS_SQL = with_plain_amounts("""
 WITH bands(band) AS (VALUES ('negative'), ('under_10'), ('10_to_100'), ('100_to_1000'),
                             ('1000_up'), ('nan'), ('null')),
 counted AS (
@@ -162,7 +163,7 @@ counted AS (
               ELSE '1000_up' END AS band, count(*) AS rows
   FROM shop_orders GROUP BY 1)
 SELECT band, CAST(coalesce(rows, 0) AS BIGINT) AS rows FROM bands LEFT JOIN counted USING (band)
-"""
+""")
 
 
 def order_latest_version(spark: SparkSession, root: str) -> DataFrame:
@@ -170,13 +171,13 @@ def order_latest_version(spark: SparkSession, root: str) -> DataFrame:
     return versions.latest_version(read_table(spark, root, "shop_orders"))
 
 
-LATEST_SHOP_ORDERS_SQL = """
+LATEST_SHOP_ORDERS_SQL = with_plain_amounts("""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY update_time DESC NULLS LAST,
       status DESC NULLS LAST, city DESC NULLS LAST, user_mail DESC NULLS LAST, amount DESC NULLS LAST,
       good_count DESC NULLS LAST, create_time DESC NULLS LAST) AS rn
   FROM shop_orders) WHERE rn = 1
-"""
+""")
 
 ORDER_LATEST_VERSION_SQL = LATEST_SHOP_ORDERS_SQL
 
@@ -186,13 +187,13 @@ def duplicate_order_ids(spark: SparkSession, root: str) -> DataFrame:
     return versions.duplicate_ids(read_table(spark, root, "shop_orders"))
 
 
-DUPLICATE_ORDER_IDS_SQL = """
+DUPLICATE_ORDER_IDS_SQL = with_plain_amounts("""
 SELECT order_id, sum(n) AS rows, count(*) AS versions, min(update_time) AS first_update,
        max(update_time) AS last_update
 FROM (SELECT order_id, user_mail, status, good_count, city, amount, create_time, update_time,
              count(*) AS n FROM shop_orders GROUP BY ALL)
 GROUP BY order_id HAVING sum(n) > 1
-"""
+""")
 
 
 def buyer_order_sequence(spark: SparkSession, root: str) -> DataFrame:
@@ -201,10 +202,10 @@ def buyer_order_sequence(spark: SparkSession, root: str) -> DataFrame:
     return sequence.order_sequence(current.filter(F.col("user_mail").isNotNull()))
 
 
-BUYER_ORDER_SEQUENCE_SQL = f"""
+BUYER_ORDER_SEQUENCE_SQL = with_plain_amounts(f"""
 SELECT order_id, user_mail,
        CAST(row_number() OVER w AS INTEGER) AS order_seq,
        CAST(epoch(create_time) - epoch(lag(create_time) OVER w) AS BIGINT) AS seconds_since_prev
 FROM ({LATEST_SHOP_ORDERS_SQL}) WHERE user_mail IS NOT NULL
 WINDOW w AS (PARTITION BY user_mail ORDER BY create_time, order_id)
-"""
+""")

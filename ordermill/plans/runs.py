@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import runlog
 from ordermill.sources.tables import read_table
+from ordermill.plans.sqltext import with_plain_amounts
 
 
 def committed_bookmarks(spark: SparkSession, root: str) -> DataFrame:
@@ -28,12 +29,12 @@ def pending_load_ranges(spark: SparkSession, root: str) -> DataFrame:
     return runlog.pending_ranges(read_table(spark, root, "load_runs"))
 
 
-PENDING_LOAD_RANGES_SQL = f"""
+PENDING_LOAD_RANGES_SQL = with_plain_amounts(f"""
 SELECT r.run_id, r.job, r.state, r.lo_key, r.hi_key
 FROM load_runs r LEFT JOIN ({COMMITTED_BOOKMARKS_SQL}) b ON b.job = r.job
 WHERE r.state IN ('failed', 'running', 'pending') AND r.hi_key IS NOT NULL
   AND (b.position IS NULL OR r.hi_key > b.position)
-"""
+""")
 
 
 def load_run_health(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ordermill.functions import ntz
 from ordermill.operators import audit, extract
 from ordermill.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from ordermill.sources.tables import read_declared, read_table, table_path
+from ordermill.plans.sqltext import with_plain_amounts
 
 CHUNK_STEP = 50000
 BACKFILL_START = dt.datetime(2022, 3, 12)
@@ -22,9 +23,9 @@ def order_table_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_declared(spark, table_path(root, "shop_orders"), ORDER_SCHEMA)
 
 
-ORDER_TABLE_SCAN_SQL = """
+ORDER_TABLE_SCAN_SQL = with_plain_amounts("""
 SELECT order_id, user_mail, status, good_count, city, amount, create_time, update_time FROM shop_orders
-"""
+""")
 
 
 def source_key_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -35,10 +36,10 @@ def source_key_bounds(spark: SparkSession, root: str) -> DataFrame:
                   F.count_distinct("order_id").alias("distinct_ids"))
 
 
-SOURCE_KEY_BOUNDS_SQL = """
+SOURCE_KEY_BOUNDS_SQL = with_plain_amounts("""
 SELECT min(order_id) AS min_id, max(order_id) AS max_id, count(*) AS row_count,
        count(DISTINCT order_id) AS distinct_ids FROM shop_orders
-"""
+""")
 
 
 def hash_bucketed_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -47,10 +48,10 @@ def hash_bucketed_scan(spark: SparkSession, root: str) -> DataFrame:
     return extract.hash_buckets(so, "order_id", 10)
 
 
-HASH_BUCKETED_SCAN_SQL = """
+HASH_BUCKETED_SCAN_SQL = with_plain_amounts("""
 SELECT order_id, user_mail, status, good_count, city, amount, create_time, update_time,
        CAST(coalesce(abs(order_id % 10), 0) AS INTEGER) AS bucket FROM shop_orders
-"""
+""")
 
 
 def detail_days_readback(spark: SparkSession, root: str,
@@ -60,9 +61,9 @@ def detail_days_readback(spark: SparkSession, root: str,
     return detail.filter(F.col("create_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
 
-DETAIL_DAYS_READBACK_SQL = """
+DETAIL_DAYS_READBACK_SQL = with_plain_amounts("""
 SELECT * FROM detail_target WHERE create_date BETWEEN DATE '2022-04-01' AND DATE '2022-04-30'
-"""
+""")
 
 
 def ordered_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -77,12 +78,12 @@ def ordered_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return so.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
 
 
-ORDERED_PREVIEW_SQL = """
+ORDERED_PREVIEW_SQL = with_plain_amounts("""
 SELECT order_id, user_mail, status, good_count, city, amount, create_time, update_time FROM shop_orders
 ORDER BY order_id NULLS FIRST, update_time NULLS FIRST, status NULLS FIRST, city NULLS FIRST,
          user_mail NULLS FIRST, amount NULLS FIRST, good_count NULLS FIRST, create_time NULLS FIRST
 LIMIT 10
-"""
+""")
 
 
 def high_watermark(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +99,7 @@ def id_chunk_first_gap(spark: SparkSession, root: str) -> DataFrame:
     return extract.first_empty_chunk(read_table(spark, root, "orders_ex"), "order_id", 0, CHUNK_STEP)
 
 
-ID_CHUNK_FIRST_GAP_SQL = f"""
+ID_CHUNK_FIRST_GAP_SQL = with_plain_amounts(f"""
 WITH chunks AS (SELECT DISTINCT order_id // {CHUNK_STEP} AS c FROM orders_ex WHERE order_id >= 0),
 first AS (SELECT min(k) AS k FROM (SELECT 0 AS k UNION ALL SELECT c + 1 FROM chunks)
           WHERE k NOT IN (SELECT c FROM chunks))
@@ -106,7 +107,7 @@ SELECT CAST(k AS BIGINT) AS first_empty_chunk, CAST(k * {CHUNK_STEP} AS BIGINT)
        CAST((SELECT count(*) FROM orders_ex WHERE order_id >= 0 AND order_id < k * {CHUNK_STEP}) AS BIGINT)
          AS rows_before
 FROM first
-"""
+""")
 
 
 def load_audit_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +115,7 @@ def load_audit_by_day(spark: SparkSession, root: str) -> DataFrame:
     return audit.audit_by_window(read_table(spark, root, "orders_ex"), BACKFILL_START, BACKFILL_AS_OF)
 
 
-LOAD_AUDIT_BY_DAY_SQL = """
+LOAD_AUDIT_BY_DAY_SQL = with_plain_amounts("""
 WITH days AS (SELECT d AS window_start, d + INTERVAL 1 DAY AS window_end
               FROM range(TIMESTAMP '2022-03-12', TIMESTAMP '2022-07-01', INTERVAL 1 DAY) t(d))
 SELECT window_start, window_end,
@@ -123,7 +124,7 @@ SELECT window_start, window_end,
 FROM days LEFT JOIN orders_ex o
   ON o.create_time >= days.window_start AND o.create_time < days.window_end
 GROUP BY ALL
-"""
+""")
 
 
 def load_audit_by_chunk(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +132,7 @@ def load_audit_by_chunk(spark: SparkSession, root: str) -> DataFrame:
     return audit.audit_by_chunk(read_table(spark, root, "orders_ex"), "order_id", 0, CHUNK_STEP)
 
 
-LOAD_AUDIT_BY_CHUNK_SQL = f"""
+LOAD_AUDIT_BY_CHUNK_SQL = with_plain_amounts(f"""
 WITH counted AS (SELECT order_id // {CHUNK_STEP} AS chunk, count(*) AS rows_read,
                         count(*) FILTER (WHERE amount >= 10) AS rows_written
                  FROM orders_ex WHERE order_id >= 0 GROUP BY 1),
@@ -140,7 +141,7 @@ SELECT CAST(chunks.chunk AS BIGINT) AS chunk, CAST(chunks.chunk * {CHUNK_STEP} A
        CAST(coalesce(rows_read, 0) AS BIGINT) AS rows_read,
        CAST(coalesce(rows_written, 0) AS BIGINT) AS rows_written
 FROM chunks LEFT JOIN counted USING (chunk)
-"""
+""")
 
 
 def multi_key_bookmark_read(source: DataFrame, position: tuple) -> DataFrame:
@@ -152,10 +153,10 @@ def multi_key_bookmark_read(source: DataFrame, position: tuple) -> DataFrame:
                        newest.select("p.order_id").scalar().alias("new_order_id"))
 
 
-MULTI_KEY_BOOKMARK_SCAN_SQL = """
+MULTI_KEY_BOOKMARK_SCAN_SQL = with_plain_amounts("""
 WITH r AS (SELECT * FROM shop_orders
            WHERE create_time > TIMESTAMP '2022-06-15 12:00:00'
               OR (create_time = TIMESTAMP '2022-06-15 12:00:00' AND order_id > 0))
 SELECT r.*, m.create_time AS new_create_time, m.order_id AS new_order_id
 FROM r, (SELECT create_time, order_id FROM r ORDER BY create_time DESC, order_id DESC LIMIT 1) m
-"""
+""")

@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 from ordermill.operators import reconcile, summary
 from ordermill.operators.versions import latest_order_ex_version
 from ordermill.sources.tables import read_table
+from ordermill.plans.sqltext import with_plain_amounts
 
 # Latest version of each extended order: latest update_time, then the greatest
 # status, city, mail, amount and sub_id (NULL lowest).
-LATEST_ORDERS_EX_SQL = """
+LATEST_ORDERS_EX_SQL = with_plain_amounts("""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY update_time DESC NULLS LAST,
       status DESC NULLS LAST, city DESC NULLS LAST, user_mail DESC NULLS LAST, amount DESC NULLS LAST,
       sub_id DESC NULLS LAST, good_count DESC NULLS LAST, create_time DESC NULLS LAST) AS rn
   FROM orders_ex) WHERE rn = 1
-"""
+""")
 
 # The detail table's own latest row per order id.
-LATEST_DETAIL_SQL = """
+LATEST_DETAIL_SQL = with_plain_amounts("""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY update_time DESC NULLS LAST,
       status DESC NULLS LAST, city DESC NULLS LAST, user_mail DESC NULLS LAST, amount DESC NULLS LAST,
       sub_id DESC NULLS LAST, create_date DESC NULLS LAST, good_count DESC NULLS LAST,
       create_time DESC NULLS LAST) AS rn
   FROM detail_target) WHERE rn = 1
-"""
+""")
 
 
 def _inputs(spark, root):
@@ -39,12 +40,12 @@ def stale_detail_rows(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.stale_rows(*_inputs(spark, root))
 
 
-STALE_DETAIL_ROWS_SQL = f"""
+STALE_DETAIL_ROWS_SQL = with_plain_amounts(f"""
 SELECT t.order_id, t.update_time AS target_update, s.update_time AS source_update,
        t.status AS target_status, s.status AS source_status
 FROM ({LATEST_DETAIL_SQL}) t JOIN ({LATEST_ORDERS_EX_SQL}) s USING (order_id)
 WHERE s.update_time > t.update_time
-"""
+""")
 
 
 def missing_detail_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -52,12 +53,12 @@ def missing_detail_ids(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.missing_below_watermark(*_inputs(spark, root))
 
 
-MISSING_DETAIL_IDS_SQL = """
+MISSING_DETAIL_IDS_SQL = with_plain_amounts("""
 SELECT order_id, CAST(min(create_time) AS DATE) AS create_date FROM orders_ex
 WHERE order_id <= (SELECT max(order_id) FROM detail_target) AND amount >= 10
   AND order_id NOT IN (SELECT order_id FROM detail_target)
 GROUP BY order_id
-"""
+""")
 
 
 def detail_reconciliation_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +66,7 @@ def detail_reconciliation_by_day(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.reconcile_by_day(*_inputs(spark, root))
 
 
-DETAIL_RECONCILIATION_BY_DAY_SQL = f"""
+DETAIL_RECONCILIATION_BY_DAY_SQL = with_plain_amounts(f"""
 WITH e AS (SELECT order_id, CAST(create_time AS DATE) AS d FROM ({LATEST_ORDERS_EX_SQL}) WHERE amount >= 10),
 l AS (SELECT order_id, create_date AS d FROM ({LATEST_DETAIL_SQL})),
 x AS (SELECT e.d AS create_date, 1 AS expected, 0 AS loaded,
@@ -77,7 +78,7 @@ x AS (SELECT e.d AS create_date, 1 AS expected, 0 AS loaded,
 SELECT create_date, CAST(sum(expected) AS BIGINT) AS expected, CAST(sum(loaded) AS BIGINT) AS loaded,
        CAST(sum(missing) AS BIGINT) AS missing, CAST(sum(unexpected) AS BIGINT) AS unexpected
 FROM x GROUP BY create_date
-"""
+""")
 
 
 def deduplicated_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -86,12 +87,12 @@ def deduplicated_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary.daily_order_summary(current)
 
 
-DEDUPLICATED_DAILY_SUMMARY_SQL = f"""
+DEDUPLICATED_DAILY_SUMMARY_SQL = with_plain_amounts(f"""
 SELECT status, city, count(order_id) AS order_count, CAST(sum(good_count) AS BIGINT) AS good_count,
        sum(amount) AS amount, CAST(create_time AS DATE) AS create_date
 FROM ({LATEST_ORDERS_EX_SQL}) WHERE amount >= 10
 GROUP BY status, city, CAST(create_time AS DATE)
-"""
+""")
 
 
 def late_updated_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -103,8 +104,8 @@ def late_updated_orders(spark: SparkSession, root: str) -> DataFrame:
                     F.datediff(ud, cd).cast("int").alias("days_late")))
 
 
-LATE_UPDATED_ORDERS_SQL = f"""
+LATE_UPDATED_ORDERS_SQL = with_plain_amounts(f"""
 SELECT order_id, status, CAST(create_time AS DATE) AS create_date, CAST(update_time AS DATE) AS update_date,
        CAST(CAST(update_time AS DATE) - CAST(create_time AS DATE) AS INTEGER) AS days_late
 FROM ({LATEST_ORDERS_EX_SQL}) WHERE CAST(update_time AS DATE) > CAST(create_time AS DATE)
-"""
+""")

@@ -21,6 +21,7 @@ from ordermill.schemas import MESSAGE_ORDER_COLUMNS, ORDER_COLUMNS, ORDER_SCHEMA
 from ordermill.session import new_run_folder
 from ordermill.sources.topic import read_table_stream, read_topic_stream, write_topic_stream
 from ordermill.streaming.upsert import current_rows, upsert_stream
+from ordermill.plans.sqltext import with_plain_amounts
 
 ORDER_TOPIC = "shop-orders"
 ID_BITS_FOR_OFFSET = 40
@@ -67,12 +68,12 @@ def orders_to_topic(spark: SparkSession, root: str) -> DataFrame:
     return captured.select(parsed.alias("m")).select("m.*")
 
 
-ORDERS_TO_TOPIC_SQL = """
+ORDERS_TO_TOPIC_SQL = with_plain_amounts("""
 SELECT order_id, user_mail, status, good_count, city, amount,
        strftime(create_time, '%Y-%m-%d %H:%M:%S') AS create_time,
        strftime(update_time, '%Y-%m-%d %H:%M:%S') AS update_time
 FROM shop_orders
-"""
+""")
 
 
 # ---------------------------------------------------------------- consume
@@ -121,11 +122,11 @@ def stream_detail_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/detail").select(*MESSAGE_ORDER_COLUMNS, "create_date")
 
 
-STREAM_DETAIL_TO_PARQUET_SQL = f"""
+STREAM_DETAIL_TO_PARQUET_SQL = with_plain_amounts(f"""
 SELECT user_mail, status, good_count, city, amount, create_time, update_time, creator_id,
        CAST(create_time AS DATE) AS create_date
 FROM ({COMPLETE_ORDERS_SQL}) WHERE amount >= 10
-"""
+""")
 
 
 # ---------------------------------------------------------------- stateful
@@ -144,11 +145,11 @@ def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         "status", "city", "order_count", "good_count", "amount", "create_date")
 
 
-STREAM_DAILY_SUMMARY_SQL = f"""
+STREAM_DAILY_SUMMARY_SQL = with_plain_amounts(f"""
 SELECT status, city, count(*) AS order_count, CAST(sum(good_count) AS BIGINT) AS good_count,
        sum(amount) AS amount, CAST(create_time AS DATE) AS create_date
 FROM ({COMPLETE_ORDERS_SQL}) WHERE amount >= 10 GROUP BY status, city, CAST(create_time AS DATE)
-"""
+""")
 
 
 def stream_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -168,10 +169,10 @@ def stream_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
         "window_start", "status", "orders", "amount")
 
 
-STREAM_HOURLY_ORDER_COUNTS_SQL = f"""
+STREAM_HOURLY_ORDER_COUNTS_SQL = with_plain_amounts(f"""
 SELECT date_trunc('hour', update_time) AS window_start, status, count(*) AS orders, sum(amount) AS amount
 FROM ({COMPLETE_ORDERS_SQL}) GROUP BY ALL
-"""
+""")
 
 def stream_order_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Keep one current row per (user_mail, creator_id) from the topic stream.
@@ -192,12 +193,12 @@ def stream_order_upsert(spark: SparkSession, root: str) -> DataFrame:
         "user_mail", "creator_id", *fields)
 
 
-STREAM_ORDER_UPSERT_SQL = f"""
+STREAM_ORDER_UPSERT_SQL = with_plain_amounts(f"""
 SELECT user_mail, creator_id, status, good_count, city, amount, create_time, update_time FROM (
   SELECT *, row_number() OVER (PARTITION BY user_mail, creator_id
                                ORDER BY update_time DESC, "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
   FROM ({COMPLETE_ORDERS_SQL}) WHERE creator_id IS NOT NULL) WHERE rn = 1
-"""
+""")
 
 
 def stream_buyer_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +215,7 @@ def stream_buyer_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions(spark.read.parquet(f"{run}/orders"), "user_mail", "update_time", 30)
 
 
-STREAM_BUYER_SESSIONS_SQL = f"""
+STREAM_BUYER_SESSIONS_SQL = with_plain_amounts(f"""
 WITH o AS (SELECT user_mail, update_time,
                   lag(update_time) OVER (PARTITION BY user_mail ORDER BY update_time) AS prev
            FROM ({COMPLETE_ORDERS_SQL})),
@@ -225,7 +226,7 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR update_time - prev >= INTERVAL 30
 SELECT user_mail, min(update_time) AS session_start, max(update_time) + INTERVAL 30 MINUTE AS session_end,
        count(*) AS orders
 FROM s GROUP BY user_mail, sid
-"""
+""")
 
 
 def consume_orders_to_jdbc(messages: DataFrame, sink, checkpoint: str):
