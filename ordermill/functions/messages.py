@@ -60,7 +60,7 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
     """
     text = value_text(value)
     parsed = F.try_parse_json(F.col("value_text"))
-    is_object = (F.schema_of_variant(parsed).startswith("OBJECT")
+    is_object = (F.schema_of_variant(F.col("_v")).startswith("OBJECT")
                  & F.rtrim(F.col("value_text")).endswith("}"))
     v = F.col("_v")
     creator_t = _field_type(v, "creator_id")
