@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.clock import wall_clock_text
+from ordermill.schemas import MESSAGE_ORDER_SCHEMA
 
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -59,7 +60,7 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
     NULL.  Extra fields are ignored.  Parsed fields are NULL unless complete.
     """
     text = value_text(value)
-    parsed = F.try_parse_json(F.col("value_text"))
+    variant = F.try_parse_json(F.col("value_text"))
     is_object = (F.schema_of_variant(F.col("_v")).startswith("OBJECT")
                  & F.rtrim(F.col("value_text")).endswith("}"))
     v = F.col("_v")
@@ -74,21 +75,14 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
               .when(~F.coalesce(F.col("_complete"), F.lit(False)), F.lit(INCOMPLETE)))
     ok = F.col("reason").isNull()
     parsed = (df.withColumn("value_text", text)
-            .withColumn("_v", parsed)
-            .withColumn("_obj", is_object)
-            .withColumn("_create", _time(v, "create_time"))
-            .withColumn("_update", _time(v, "update_time"))
-            .withColumn("_complete", complete)
-            .withColumn("reason", reason)
-            .withColumn("user_mail", F.when(ok, F.variant_get(v, "$.user_mail", "string")))
-            .withColumn("status", F.when(ok, F.variant_get(v, "$.status", "string")))
-            .withColumn("good_count", F.when(ok, F.try_variant_get(v, "$.good_count", "int")))
-            .withColumn("city", F.when(ok, F.variant_get(v, "$.city", "string")))
-            .withColumn("amount", F.when(ok, F.try_variant_get(v, "$.amount", "double")))
-            .withColumn("create_time", F.when(ok, F.col("_create")))
-            .withColumn("update_time", F.when(ok, F.col("_update")))
-            .withColumn("creator_id", F.when(ok, F.try_variant_get(v, "$.creator_id", "bigint")))
-            .drop("_v", "_obj", "_create", "_update", "_complete"))
+              .withColumn("_v", variant)
+              .withColumn("_obj", is_object)
+              .withColumn("_create", _time(v, "create_time"))
+              .withColumn("_update", _time(v, "update_time"))
+              .withColumn("_complete", complete)
+              .withColumn("reason", reason)
+              .select(*df.columns, "value_text", "reason",
+                      *[_field(v, f, ok) for f in MESSAGE_ORDER_SCHEMA.fields]))
     return _materialized(parsed)
 
 
@@ -102,6 +96,17 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def _field(v: Column, field, ok: Column) -> Column:
+    """A parsed field of a complete order, typed by the declared message schema."""
+    if field.name == "create_time":
+        value = F.col("_create")
+    elif field.name == "update_time":
+        value = F.col("_update")
+    else:
+        value = F.try_variant_get(v, f"$.{field.name}", field.dataType.simpleString())
+    return F.when(ok, value).alias(field.name)
+
+
 def encode_order_json(df: DataFrame, columns: list[str]) -> Column:
     """One flat JSON object per row, timestamps as ``yyyy-MM-dd HH:mm:ss`` text.
 

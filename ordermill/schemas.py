@@ -55,8 +55,17 @@ MESSAGE_SCHEMA = StructType([
 ])
 
 # Fields of one order message: the order without its id, plus creator_id.
-MESSAGE_ORDER_COLUMNS = ["user_mail", "status", "good_count", "city", "amount",
-                         "create_time", "update_time", "creator_id"]
+MESSAGE_ORDER_SCHEMA = StructType([
+    StructField("user_mail", StringType()),
+    StructField("status", StringType()),
+    StructField("good_count", IntegerType()),
+    StructField("city", StringType()),
+    StructField("amount", DoubleType()),
+    StructField("create_time", TimestampNTZType()),
+    StructField("update_time", TimestampNTZType()),
+    StructField("creator_id", LongType()),
+])
+MESSAGE_ORDER_COLUMNS = MESSAGE_ORDER_SCHEMA.fieldNames()
 
 # Run log of bookmarked loads: one row per run and state.
 RUN_LOG_SCHEMA = StructType([
