@@ -72,7 +72,7 @@ def distinct_buyers(detail: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_mail").alias("buyers")))
 
 
-def approx_distinct_buyers(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_buyers(detail: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per (city, create_date).
 
     Sketches merge map-side, so no buyer list ever gathers in one task.

@@ -88,7 +88,7 @@ SELECT city, create_date, count(DISTINCT user_mail) AS buyers FROM detail_target
 
 
 def approx_distinct_buyers_by_city_day(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct buyers per city and creation date (HyperLogLog++, 1% error)."""
+    """Estimated distinct buyers per city and creation date (HyperLogLog++, 2% standard error)."""
     return analytics.approx_distinct_buyers(read_table(spark, root, "detail_target"))
 
 

@@ -21,9 +21,11 @@ def append_changes(batch: DataFrame, batch_id: int, path: str, partition_col: st
     rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
     writer = rows.write.mode("append")
     if partition_col:
-        # One shuffle by the partition column: a few files per value instead
-        # of one per task and value; adaptive execution splits large ones.
-        writer = rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col)
+        # Changed groups of one batch are few per partition value: hash them to
+        # a fixed number of tasks so each value gets one file and the tasks
+        # write their folders in parallel.
+        tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(tasks, partition_col).write.mode("append").partitionBy(partition_col)
     writer.parquet(path)
 
 
