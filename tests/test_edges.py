@@ -162,3 +162,43 @@ def test_dst_gap_value_is_not_shifted(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert r["ms"] == 1647138600000 and r["txt"] == "2022-03-13 02:30:00"
+
+
+def test_rule_flags_on_odd_rows(spark, edges):
+    from ordermill.operators.quality import flag_order_violations, violation_counts
+    base = dict(order_id=7, user_mail="user0@example.com", status="paid", good_count=1, city="Alton",
+                amount=12.0, create_time=T(2022, 3, 12, 1), update_time=T(2022, 3, 12, 1, 5))
+    # Made-up rows for the test: each breaks one declared rule.
+    odd = [dict(base, order_id=900001, city=None),
+           dict(base, order_id=900002, city="C" * 21),
+           dict(base, order_id=900003, amount=float("nan")),
+           dict(base, order_id=2)]
+    rows = edges.unionByName(spark.createDataFrame(odd, ORDER_SCHEMA))
+    flags = {r["order_id"]: r for r in flag_order_violations(rows).collect()}
+    assert flags[900001]["has_null"] and not flags[900001]["too_long"]
+    assert flags[900002]["too_long"] and not flags[900002]["has_null"]
+    assert flags[900003]["nan_amount"]
+    assert flags[2]["repeated_id"] and not flags[3]["repeated_id"]
+    counts = {r["rule"]: r["rows"] for r in violation_counts(rows).collect()}
+    assert len(counts) == 13
+    assert (counts["null_city"], counts["long_city"], counts["nan_amount"], counts["repeated_id"]) == (1, 1, 1, 2)
+
+
+def test_detail_job_strategies(spark, edges):
+    run = new_run_folder(spark, "t-dispatch")
+    day = ParquetSink(f"{run}/day", partition_by=("create_date",))
+    loads.run_detail_job(spark, edges, "day_window", [day], start=T(2022, 3, 12), as_of=AS_OF)
+    assert ids(day.read(spark)) == [2, 3, 4, 5, 200000]
+    chunk = ParquetSink(f"{run}/chunk")
+    loads.run_detail_job(spark, edges, "id_chunk", [chunk], step=50000, stop_at_gap=True)
+    assert ids(chunk.read(spark)) == [2, 3, 4, 5, 49999, 100000]
+    mid = ParquetSink(f"{run}/mid")
+    loads.run_detail_job(spark, edges, "since_midnight", [mid], as_of=AS_OF)
+    assert ids(mid.read(spark)) == [100000]
+    res = ParquetSink(f"{run}/res")
+    to_detail(edges.filter(F.col("order_id").isin(2, 3, 4))).write.parquet(res.path)
+    loads.run_detail_job(spark, edges, "resume", [res])
+    assert ids(res.read(spark)) == [2, 3, 4, 5, 49999, 100000, 200000]
+    bm = ParquetSink(f"{run}/bm")
+    out = loads.run_detail_job(spark, edges, "bookmark", [bm], log=RunLog(spark, f"{run}/runs"), job="j")
+    assert out["rows_written"] == 7
