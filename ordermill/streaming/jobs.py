@@ -17,11 +17,11 @@ from ordermill.functions import meets_min_amount
 from ordermill.functions.messages import encode_order_json, parse_order_messages
 from ordermill.operators.sequence import sessions
 from ordermill.plans.messages import COMPLETE_ORDERS_SQL
-from ordermill.schemas import MESSAGE_ORDER_COLUMNS, ORDER_COLUMNS, ORDER_SCHEMA
+from ordermill.plans.sqltext import with_plain_amounts
+from ordermill.schemas import MESSAGE_ORDER_COLUMNS, ORDER_SCHEMA
 from ordermill.session import new_run_folder
 from ordermill.sources.topic import read_table_stream, read_topic_stream, write_topic_stream
 from ordermill.streaming.upsert import current_rows, upsert_stream
-from ordermill.plans.sqltext import with_plain_amounts
 
 ORDER_TOPIC = "shop-orders"
 ID_BITS_FOR_OFFSET = 40

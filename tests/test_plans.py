@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from ordermill.operators import extract
 from ordermill.operators.summary import to_detail
 from ordermill.plans import messages, quality, reports, scans

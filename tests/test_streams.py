@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill import streaming
-from ordermill.schemas import MESSAGE_SCHEMA
 from ordermill.session import new_run_folder
 from ordermill.sources.topic import read_topic_stream
 from ordermill.streaming.jobs import consume_orders
