@@ -14,12 +14,30 @@ from pyspark.sql import functions as F
 from ordermill.schemas import MESSAGE_SCHEMA
 
 
+def stream_path(path: str) -> str:
+    """``path`` as a glob that matches exactly it, so a file stream reads it as a file or a folder.
+
+    The file stream source rejects a plain file path, and a name filter on the
+    parent folder would miss the part files of a folder table; a glob whose
+    first character is a one-letter class (``[o]rders.parquet``) matches the
+    same single entry and works for both.
+    """
+    head, _, name = path.rstrip("/").rpartition("/")
+    return f"{head}/[{name[0]}]{name[1:]}"
+
+
 def read_topic_stream(spark: SparkSession, *, topic: str | None = None,
-                      bootstrap_servers: str | None = None, capture_folder: str | None = None,
+                      bootstrap_servers: str | None = None, capture_path: str | None = None,
+                      capture_folder: str | None = None,
                       capture_files: str = "*.parquet", starting_offsets: str = "earliest",
                       max_files_per_trigger: int | None = None,
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of topic messages with Kafka's source columns."""
+    """A streaming DataFrame of topic messages with Kafka's source columns.
+
+    Offline, ``capture_path`` names one captured table (a file or a folder of
+    part files); ``capture_folder`` with ``capture_files`` reads the matching
+    files of a folder that keeps receiving new ones.
+    """
     if bootstrap_servers:
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -28,19 +46,21 @@ def read_topic_stream(spark: SparkSession, *, topic: str | None = None,
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", capture_files)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(capture_folder)
+    if capture_path:
+        return reader.parquet(stream_path(capture_path))
+    return reader.option("pathGlobFilter", capture_files).parquet(capture_folder)
 
 
-def read_table_stream(spark: SparkSession, folder: str, files: str, schema,
+def read_table_stream(spark: SparkSession, path: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table read as a file stream (new files become new micro-batches)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
+    """A Parquet table (a file or a folder) read as a file stream; new files become new micro-batches."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(path))
 
 
 def write_topic_stream(messages: DataFrame, checkpoint: str, *, topic: str,

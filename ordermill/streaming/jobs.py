@@ -35,7 +35,7 @@ def _await(query) -> None:
 
 def captured_topic(spark: SparkSession, root: str, **options) -> DataFrame:
     """The captured order topic of a table folder, as a stream."""
-    return read_topic_stream(spark, capture_folder=root, capture_files="order_messages.parquet", **options)
+    return read_topic_stream(spark, capture_path=f"{root.rstrip('/')}/order_messages.parquet", **options)
 
 
 def complete_order_stream(messages: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ READ_BACK_SCHEMA = ("order_id BIGINT, user_mail STRING, status STRING, good_coun
 def orders_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """Publish every shop_orders row to the order topic and read the messages back."""
     run = new_run_folder(spark, "to-topic")
-    orders = read_table_stream(spark, root, "shop_orders.parquet", ORDER_SCHEMA)
+    orders = read_table_stream(spark, f"{root.rstrip('/')}/shop_orders.parquet", ORDER_SCHEMA)
     _await(publish_orders(orders, f"{run}/checkpoint", capture_folder=f"{run}/topic"))
     captured = spark.read.parquet(f"{run}/topic")
     parsed = F.from_json(F.col("value").cast("string"), READ_BACK_SCHEMA, {"allowNonNumericNumbers": "true"})

@@ -86,3 +86,11 @@ def test_summary_restart_gives_same_table(spark, root):
     assert got.groupBy("status", "city", "create_date").count().filter("count > 1").count() == 0
     assert got.agg(F.sum("order_count")).first()[0] == streaming.stream_daily_summary(spark, root) \
         .agg(F.sum("order_count")).first()[0]
+
+
+def test_topic_stream_reads_a_folder_table(spark, root):
+    run = new_run_folder(spark, "t-folder-topic")
+    msgs = spark.read.parquet(f"{root}/order_messages.parquet")
+    msgs.repartition(3).write.parquet(f"{run}/tables/order_messages.parquet")
+    out = streaming.stream_detail_to_parquet(spark, f"{run}/tables")
+    assert out.count() == streaming.stream_detail_to_parquet(spark, root).count() > 0
