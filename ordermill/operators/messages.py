@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import instant_to_wall_clock, meets_min_amount, seconds_between, wall_clock_text
-from ordermill.functions.clock import wall_clock_to_instant
-from ordermill.functions.messages import parse_order_messages
+from ordermill.functions.messages import parse_order_messages, value_text
 from ordermill.schemas import MESSAGE_ORDER_COLUMNS
 
 POSITION = ["topic", "partition", "offset"]
@@ -19,7 +18,6 @@ POSITION = ["topic", "partition", "offset"]
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Readable text, position, and arrival time as epoch millis and UTC text."""
-    from ordermill.functions.messages import value_text
     return messages.select(*POSITION, value_text("value").alias("value_text"),
                            F.unix_millis("timestamp").alias("ts_millis"),
                            wall_clock_text(instant_to_wall_clock("timestamp")).alias("ts_text"))
@@ -83,6 +81,3 @@ def message_detail(orders: DataFrame) -> DataFrame:
     """Complete orders kept by the amount rule, with ``create_date``."""
     return orders.filter(meets_min_amount()).withColumn("create_date", F.to_date("create_time"))
 
-
-__all__ = ["decode_messages", "complete_orders", "quarantined", "retry_groups", "offset_gaps",
-           "arrival_lag", "message_detail", "wall_clock_to_instant"]

@@ -29,11 +29,6 @@ def committed_positions(runs: DataFrame) -> DataFrame:
                     F.col("_last.finished_at").alias("committed_at"), "committed_runs"))
 
 
-def job_position(runs: DataFrame, job: str):
-    """The committed position of one job as a scalar-subquery column (NULL if none)."""
-    return committed_positions(runs.filter(F.col("job") == job)).select("position").scalar()
-
-
 def pending_ranges(runs: DataFrame) -> DataFrame:
     """Runs not committed that read keys beyond their job's position."""
     positions = committed_positions(runs).select("job", "position")

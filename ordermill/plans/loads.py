@@ -273,10 +273,6 @@ WHERE create_time >= TIMESTAMP '2022-06-20 00:00:00' AND amount >= 10
 """)
 
 
-def _ex_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in ("chunk",)]
-
-
 def day_window_backfill_load(spark: SparkSession, root: str) -> DataFrame:
     """Backfill orders_ex by day from 2022-03-12 to midnight of 2022-07-01, with audit."""
     run = new_run_folder(spark, "day-backfill")

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions import meets_min_amount
 from ordermill.functions.messages import encode_order_json, parse_order_messages
+from ordermill.operators.messages import message_detail
 from ordermill.operators.sequence import sessions
 from ordermill.plans.messages import COMPLETE_ORDERS_SQL
 from ordermill.plans.sqltext import with_plain_amounts
@@ -115,8 +115,7 @@ def topic_to_order_table(spark: SparkSession, root: str) -> DataFrame:
 def stream_detail_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Land complete orders passing the amount rule as Parquet split by create_date."""
     run = new_run_folder(spark, "stream-detail")
-    detail = (complete_order_stream(captured_topic(spark, root)).select(*MESSAGE_ORDER_COLUMNS)
-              .filter(meets_min_amount()).withColumn("create_date", F.to_date("create_time")))
+    detail = message_detail(complete_order_stream(captured_topic(spark, root)).select(*MESSAGE_ORDER_COLUMNS))
     _await(detail.writeStream.format("parquet").partitionBy("create_date").option("path", f"{run}/detail")
            .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     return spark.read.parquet(f"{run}/detail").select(*MESSAGE_ORDER_COLUMNS, "create_date")
@@ -134,8 +133,7 @@ FROM ({COMPLETE_ORDERS_SQL}) WHERE amount >= 10
 def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Keep the daily summary current from the topic stream."""
     run = new_run_folder(spark, "stream-summary")
-    detail = (complete_order_stream(captured_topic(spark, root))
-              .filter(meets_min_amount()).withColumn("create_date", F.to_date("create_time")))
+    detail = message_detail(complete_order_stream(captured_topic(spark, root)))
     changes = (detail.groupBy("status", "city", "create_date")
                .agg(F.count(F.lit(1)).alias("order_count"),
                     F.sum("good_count").cast("bigint").alias("good_count"),
