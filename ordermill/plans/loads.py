@@ -339,7 +339,7 @@ WHERE amount >= 10 AND (order_id > (SELECT max(order_id) FROM detail_target)
 
 
 def resume_detail_load_inclusive(spark: SparkSession, root: str) -> DataFrame:
-    """Resume from the target's highest order id inclusive, as the original job does."""
+    """Resume from the target's highest order id inclusive, so the boundary order loads again."""
     run = new_run_folder(spark, "resume-inclusive")
     return resume_load(read_table(spark, root, "orders_ex"), _target(spark, root, run), inclusive=True)
 
