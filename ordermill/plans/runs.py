@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.functions import seconds_between
 from ordermill.operators import runlog
 from ordermill.plans.sqltext import with_plain_amounts
 from ordermill.sources.tables import read_table
@@ -52,3 +54,21 @@ SELECT job, count(*) AS runs,
        max(finished_at) FILTER (WHERE state = 'committed') AS last_finished_at
 FROM load_runs GROUP BY job
 """
+
+
+def load_run_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read per second of each finished committed run, to size load windows."""
+    runs = read_table(spark, root, "load_runs")
+    done = runs.filter((F.col("state") == "committed") & F.col("finished_at").isNotNull())
+    seconds = seconds_between("finished_at", "started_at")
+    return done.select("run_id", "job", "rows_read", "rows_written", seconds.alias("seconds"),
+                       F.when(seconds > 0, F.col("rows_read") / seconds).alias("rows_per_second"))
+
+
+LOAD_RUN_THROUGHPUT_SQL = """
+SELECT run_id, job, rows_read, rows_written,
+       CAST(trunc(epoch(finished_at) - epoch(started_at)) AS BIGINT) AS seconds,
+       CASE WHEN trunc(epoch(finished_at) - epoch(started_at)) > 0
+            THEN rows_read / trunc(epoch(finished_at) - epoch(started_at)) END AS rows_per_second
+FROM load_runs WHERE state = 'committed' AND finished_at IS NOT NULL
+"""

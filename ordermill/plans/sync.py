@@ -109,3 +109,60 @@ SELECT order_id, status, CAST(create_time AS DATE) AS create_date, CAST(update_t
        CAST(CAST(update_time AS DATE) - CAST(create_time AS DATE) AS INTEGER) AS days_late
 FROM ({LATEST_ORDERS_EX_SQL}) WHERE CAST(update_time AS DATE) > CAST(create_time AS DATE)
 """)
+
+
+def detail_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Detail rows stored more than once, identical in every column, with their copy count.
+
+    Reruns and overlapping loads into an append-only table leave such copies;
+    they inflate every count and sum built on the table.
+    """
+    detail = read_table(spark, root, "detail_target")
+    return (detail.groupBy(*detail.columns).agg(F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") > 1)
+            .select("order_id", "create_date", "update_time", "status", "copies"))
+
+
+DETAIL_DUPLICATE_ROWS_SQL = with_plain_amounts("""
+SELECT order_id, create_date, update_time, status, copies FROM (
+  SELECT *, count(*) AS copies FROM detail_target GROUP BY ALL) WHERE copies > 1
+""")
+
+
+def summary_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per creation day, the detail table's orders and revenue against the current source's.
+
+    The loaded side counts every stored row; the current side counts each
+    order once, in its latest source version passing the amount rule.  The
+    gap shows what copies, stale versions and missing loads do to a summary.
+    NaN amounts are left out of both revenues.
+    """
+    detail = read_table(spark, root, "detail_target")
+    current = reconcile.current_source_detail(read_table(spark, root, "orders_ex"))
+
+    def per_day(df, prefix):
+        usable = F.when(~F.isnan("amount"), F.col("amount"))
+        return df.groupBy("create_date").agg(F.count(F.lit(1)).alias(f"{prefix}_orders"),
+                                             F.coalesce(F.sum(usable), F.lit(0.0)).alias(f"{prefix}_amount"))
+
+    both = per_day(detail, "loaded").join(per_day(current, "current"), "create_date", "full")
+    both = both.fillna(0, ["loaded_orders", "current_orders"]).fillna(0.0, ["loaded_amount", "current_amount"])
+    return both.select("create_date", "loaded_orders", "current_orders",
+                       (F.col("loaded_orders") - F.col("current_orders")).alias("order_gap"),
+                       "loaded_amount", "current_amount",
+                       (F.col("loaded_amount") - F.col("current_amount")).alias("amount_gap"))
+
+
+SUMMARY_DRIFT_BY_DAY_SQL = with_plain_amounts(f"""
+WITH l AS (SELECT create_date, count(*) AS n, coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS a
+           FROM detail_target GROUP BY 1),
+c AS (SELECT CAST(create_time AS DATE) AS create_date, count(*) AS n,
+             coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS a
+      FROM ({LATEST_ORDERS_EX_SQL}) WHERE amount >= 10 GROUP BY 1)
+SELECT coalesce(l.create_date, c.create_date) AS create_date,
+       coalesce(l.n, 0) AS loaded_orders, coalesce(c.n, 0) AS current_orders,
+       coalesce(l.n, 0) - coalesce(c.n, 0) AS order_gap,
+       coalesce(l.a, 0.0) AS loaded_amount, coalesce(c.a, 0.0) AS current_amount,
+       coalesce(l.a, 0.0) - coalesce(c.a, 0.0) AS amount_gap
+FROM l FULL JOIN c ON l.create_date = c.create_date
+""")
