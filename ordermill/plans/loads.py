@@ -49,7 +49,7 @@ def _kept_count():
 
 def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log: RunLog,
                     job: str, source_name: str, key: str = "order_id",
-                    fail_after: str | None = None) -> dict:
+                    fail_after: str | None = None, persist_batch: bool = True) -> dict:
     """Load source rows past the job's committed position into every sink, then commit.
 
     1. The position comes from the run log; the upper bound ``hi`` is the
@@ -61,6 +61,9 @@ def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log
        range, so a retry after a failure between sinks fills only the gaps.
     4. The run is committed with its counts, which moves the position to
        ``hi``.  A run that finds nothing above the position writes nothing.
+
+    ``persist_batch=False`` re-reads the fixed range for each sink instead of
+    caching it, for a first load too large to hold on executor disks.
     """
     pos = log.position(job)
     above = extract.after_position(source, pos, key)
@@ -71,7 +74,9 @@ def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log
     obs = Observation(f"{job}-{run_id}")
     batch = extract.after_position(source, pos, key, upto=hi)
     counted = batch.observe(obs, F.count(F.lit(1)).alias("rows_read"), _kept_count().alias("rows_written"))
-    detail = to_detail(counted).persist(StorageLevel.MEMORY_AND_DISK)
+    detail = to_detail(counted)
+    if persist_batch:
+        detail = detail.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for sink in sinks:
             held = sink.keys_in_range(spark, key, pos, hi)
@@ -85,7 +90,8 @@ def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log
         log.finish(run_id, "failed", obs.get.get("rows_read"))
         raise
     finally:
-        detail.unpersist()
+        if persist_batch:
+            detail.unpersist()
 
 
 def day_window_backfill(source: DataFrame, sink: ParquetSink, start=BACKFILL_START,

@@ -75,3 +75,11 @@ def test_resume_into_empty_target_takes_everything(spark, root):
     empty.write.parquet(f"{run}/empty")
     target = LayeredTable(spark, [f"{run}/empty"], f"{run}/appends")
     assert loads.resume_load(src, target).count() == src.filter(F.col("amount") >= 10).count()
+
+
+def test_bookmark_without_cache_loads_the_same(spark, root):
+    run = new_run_folder(spark, "t-bookmark-nocache")
+    src = read_table(spark, root, "shop_orders")
+    a, b = ParquetSink(f"{run}/a", name="a"), ParquetSink(f"{run}/b", name="b")
+    out = loads.bookmarked_load(spark, src, [a, b], RunLog(spark, f"{run}/runs"), "j", "s", persist_batch=False)
+    assert a.read(spark).count() == b.read(spark).count() == out["rows_written"]
