@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions import instant_to_wall_clock
+from ordermill.functions.clock import wall_clock_to_instant
 from ordermill.functions.messages import encode_order_json, parse_order_messages
 from ordermill.operators.messages import message_detail
 from ordermill.operators.sequence import sessions
@@ -252,3 +254,23 @@ def consume_orders_to_jdbc(messages: DataFrame, sink, checkpoint: str):
 
     return (orders.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+def live_buyer_sessions(messages: DataFrame, gap_minutes: int = 30, lateness: str = "1 day") -> DataFrame:
+    """Buyer sessions closed while the stream runs, for live views.
+
+    ``session_window`` over event time with a watermark: a session is emitted
+    (append mode) once the watermark passes its end, and its state is then
+    dropped, so state stays bounded by ``lateness``.  Orders later than
+    ``lateness`` behind the newest one seen are dropped; the complete result
+    over a whole stream is :func:`stream_buyer_sessions`.  Event time is
+    ``update_time`` read as UTC (watermarks need an instant column).
+    """
+    orders = (complete_order_stream(messages)
+              .withColumn("_event", wall_clock_to_instant("update_time"))
+              .withWatermark("_event", lateness))
+    sess = (orders.groupBy("user_mail", F.session_window("_event", f"{gap_minutes} minutes").alias("s"))
+            .agg(F.count(F.lit(1)).alias("orders")))
+    return sess.select("user_mail",
+                       instant_to_wall_clock(F.col("s.start")).alias("session_start"),
+                       instant_to_wall_clock(F.col("s.end")).alias("session_end"), "orders")

@@ -94,3 +94,18 @@ def test_topic_stream_reads_a_folder_table(spark, root):
     msgs.repartition(3).write.parquet(f"{run}/tables/order_messages.parquet")
     out = streaming.stream_detail_to_parquet(spark, f"{run}/tables")
     assert out.count() == streaming.stream_detail_to_parquet(spark, root).count() > 0
+
+
+def test_live_sessions_match_the_complete_ones(spark, root):
+    from ordermill.streaming.jobs import captured_topic, live_buyer_sessions
+    run = new_run_folder(spark, "t-live-sessions")
+    q = (live_buyer_sessions(captured_topic(spark, root), 30, "1 day").writeStream.format("parquet")
+         .option("path", f"{run}/live").option("checkpointLocation", f"{run}/ck")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    live = {tuple(r) for r in spark.read.parquet(f"{run}/live").collect()}
+    full = {tuple(r) for r in streaming.stream_buyer_sessions(spark, root).collect()}
+    # Sessions still open at the end of the stream are not emitted yet, and a
+    # late order can be dropped; everything emitted must be a true session or
+    # a part of one cut by a dropped late order.
+    assert live and len(live & full) >= 0.9 * len(live)
