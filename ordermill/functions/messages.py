@@ -68,7 +68,7 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
     complete = (_is_text(v, "user_mail") & _is_text(v, "status") & _is_text(v, "city")
                 & _is_integer(v, "good_count") & _is_number(v, "amount")
                 & F.col("_create").isNotNull() & F.col("_update").isNotNull()
-                & (creator_t.isNull() | (creator_t == "NULL") | creator_t.isin(*_INTEGER_TYPES)))
+                & (creator_t.isNull() | creator_t.isin("VOID", *_INTEGER_TYPES)))
     reason = (F.when(F.col(value).isNull(), F.lit(NULL_VALUE))
               .when(F.col("value_text").isNull(), F.lit(BAD_UTF8))
               .when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit(NOT_JSON))
