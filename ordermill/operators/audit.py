@@ -28,13 +28,13 @@ def audit_by_window(df: DataFrame, start, as_of, step=DAY, column: str = "create
 def audit_by_chunk(df: DataFrame, key: str = "order_id", start: int = 0, step: int = 50000) -> DataFrame:
     """Per id chunk up to the chunk of the highest key: rows read and kept.
 
-    The chunk list comes from ``sequence`` over the highest chunk number, so
-    it grows with the key range and is generated on the executors.
+    Only the highest chunk number reaches the driver; ``spark.range`` then
+    generates the chunk list across partitions, so a wide key range is not
+    built in one task.
     """
-    counts = chunk_counts(df, key, start, step)
-    top = counts.agg(F.max("chunk").alias("top"))
-    calendar = top.filter(F.col("top").isNotNull()).select(
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("top"))).alias("chunk"))
+    counts = chunk_counts(df, key, start, step).checkpoint()
+    top = counts.agg(F.max("chunk")).first()[0]
+    calendar = df.sparkSession.range(0 if top is None else top + 1).withColumnRenamed("id", "chunk")
     return (calendar.join(counts, "chunk", "left")
             .select("chunk", (F.col("chunk") * step + start).cast("bigint").alias("chunk_lo"),
                     F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
