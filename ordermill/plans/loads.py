@@ -49,7 +49,8 @@ def _kept_count():
 
 def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log: RunLog,
                     job: str, source_name: str, key: str = "order_id",
-                    fail_after: str | None = None, persist_batch: bool = True) -> dict:
+                    fail_after: str | None = None, persist_batch: bool = True,
+                    hi_key: int | None = None) -> dict:
     """Load source rows past the job's committed position into every sink, then commit.
 
     1. The position comes from the run log; the upper bound ``hi`` is the
@@ -64,10 +65,15 @@ def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log
 
     ``persist_batch=False`` re-reads the fixed range for each sink instead of
     caching it, for a first load too large to hold on executor disks.
+    ``hi_key`` gives the upper bound directly, for sources that cannot compute
+    a maximum cheaply (Spark's JDBC source does not push ``max`` down; take it
+    from ``jdbc_max_key`` instead).
     """
     pos = log.position(job)
-    above = extract.after_position(source, pos, key)
-    hi = above.agg(F.max(key)).first()[0]
+    if hi_key is None:
+        hi = extract.after_position(source, pos, key).agg(F.max(key)).first()[0]
+    else:
+        hi = hi_key if pos is None or hi_key > pos else None
     if hi is None:
         return {"run_id": None, "lo": pos, "hi": pos, "rows_read": 0, "rows_written": 0}
     run_id = log.begin(job, source_name, ",".join(s.name for s in sinks), pos, hi)

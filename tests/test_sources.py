@@ -75,3 +75,16 @@ def test_stream_to_jdbc_restart_no_duplicates(spark, root):
     assert got.select("order_id").distinct().count() == got.count()
     from ordermill.operators.messages import complete_orders
     assert got.count() == complete_orders(msgs).count()
+
+
+def test_bookmarked_load_from_jdbc_with_database_bound(spark, root):
+    from ordermill.plans.loads import bookmarked_load
+    from ordermill.plans.progress import RunLog
+    from ordermill.sources.sinks import ParquetSink
+    url, src = _seeded(spark, root)
+    run = new_run_folder(spark, "t-jdbc-bookmark")
+    source = jdbc_table_scan(spark, url, "order").withColumn("amount", F.col("amount").cast("double"))
+    hi = jdbc_max_key(spark, url, "order").first()[0]
+    sink = ParquetSink(f"{run}/wh", name="warehouse")
+    out = bookmarked_load(spark, source, [sink], RunLog(spark, f"{run}/runs"), "j", "order", hi_key=hi)
+    assert out["hi"] == hi and sink.read(spark).count() == src.filter(F.col("amount") >= 10).count()
