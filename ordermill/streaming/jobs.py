@@ -274,3 +274,20 @@ def live_buyer_sessions(messages: DataFrame, gap_minutes: int = 30, lateness: st
     return sess.select("user_mail",
                        instant_to_wall_clock(F.col("s.start")).alias("session_start"),
                        instant_to_wall_clock(F.col("s.end")).alias("session_end"), "orders")
+
+
+def live_hourly_order_counts(messages: DataFrame, lateness: str = "6 hours") -> DataFrame:
+    """Hourly orders and amount per status, each hour emitted once it is closed.
+
+    Tumbling event-time windows with a watermark in append mode: an hour is
+    written when the watermark passes its end and its state is dropped, so
+    state holds only the hours still open.  Orders later than ``lateness``
+    are dropped; :func:`stream_hourly_order_counts` keeps every order instead.
+    """
+    orders = (complete_order_stream(messages)
+              .withColumn("_event", wall_clock_to_instant("update_time"))
+              .withWatermark("_event", lateness))
+    counts = (orders.groupBy(F.window("_event", "1 hour").alias("w"), "status")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
+    return counts.select(instant_to_wall_clock(F.col("w.start")).alias("window_start"), "status",
+                         "orders", "amount")

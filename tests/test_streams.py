@@ -109,3 +109,18 @@ def test_live_sessions_match_the_complete_ones(spark, root):
     # late order can be dropped; everything emitted must be a true session or
     # a part of one cut by a dropped late order.
     assert live and len(live & full) >= 0.9 * len(live)
+
+
+def test_live_hourly_counts_agree_with_complete_ones(spark, root):
+    from ordermill.streaming.jobs import captured_topic, live_hourly_order_counts
+    run = new_run_folder(spark, "t-live-hourly")
+    q = (live_hourly_order_counts(captured_topic(spark, root), "100 days").writeStream.format("parquet")
+         .option("path", f"{run}/live").option("checkpointLocation", f"{run}/ck")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    live = {(r["window_start"], r["status"]): r["orders"] for r in spark.read.parquet(f"{run}/live").collect()}
+    full = {(r["window_start"], r["status"]): r["orders"]
+            for r in streaming.stream_hourly_order_counts(spark, root).collect()}
+    # With a lateness longer than the data's span nothing is dropped: every
+    # closed hour matches the complete result exactly.
+    assert live and all(full[k] == v for k, v in live.items())
