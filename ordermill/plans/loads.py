@@ -92,8 +92,10 @@ def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log
         metrics = obs.get
         log.finish(run_id, "committed", metrics["rows_read"], metrics["rows_written"])
         return {"run_id": run_id, "lo": pos, "hi": hi, **metrics}
-    except SinkFailure:
-        log.finish(run_id, "failed", obs.get.get("rows_read"))
+    except Exception as err:
+        # Counts exist only once a write has run; reading them otherwise would wait forever.
+        read = obs.get.get("rows_read") if isinstance(err, SinkFailure) else None
+        log.finish(run_id, "failed", read)
         raise
     finally:
         if persist_batch:

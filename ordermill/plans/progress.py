@@ -5,7 +5,8 @@ Each state change of a run (``pending`` when its key range is fixed,
 current state is its last recorded one.  Earlier history, such as a log kept
 by another system, can be given as ``history`` and is read with the log.
 Only bounds and counts ever reach the driver: the position and the next run
-id are single values.
+id are single values.  One writer per log at a time: run ids are the highest
+recorded id plus one.
 """
 
 from __future__ import annotations
