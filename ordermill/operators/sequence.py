@@ -52,13 +52,16 @@ def sessions(df: DataFrame, who: str = "user_mail", when: str = "update_time",
     """Sessions of each buyer: runs of rows less than ``gap_minutes`` apart.
 
     Returns ``who``, ``session_start`` (first time), ``session_end`` (last time
-    plus the gap) and ``orders``.  A row starts a session when the previous
-    row of the buyer is ``gap_minutes`` or more earlier; session ids are a
-    running count of starts, computed with the same bucket scheme as
-    :func:`order_sequence`.
+    plus the gap) and ``orders``.  Rows at the same instant always share a
+    session, so each (buyer, time) is first collapsed to one row with its
+    count: a partial aggregate that also leaves no ties for the windows.  A
+    time starts a session when the buyer's previous time is ``gap_minutes`` or
+    more earlier; session ids are a running count of starts, computed with the
+    same bucket scheme as :func:`order_sequence`.
     """
     gap_s = gap_minutes * 60
-    b = _bucketed(df.select(who, when), who, when, bucket_seconds)
+    times = df.groupBy(who, when).agg(F.count(F.lit(1)).alias("_n"))
+    b = _bucketed(times, who, when, bucket_seconds)
     inner = Window.partitionBy(who, "_bkt").orderBy(when)
     b = b.withColumn("_prev", F.lag(when).over(inner))
     buckets = b.groupBy(who, "_bkt").agg(F.max(when).alias("_last"))  # no shuffle: see order_sequence
@@ -77,7 +80,7 @@ def sessions(df: DataFrame, who: str = "user_mail", when: str = "update_time",
     b = b.join(per_bucket, [who, "_bkt"]).withColumn("_sid", F.col("_off") + F.col("_k"))
     return (b.groupBy(who, "_sid")
             .agg(F.min(when).alias("session_start"), F.max(when).alias("_end"),
-                 F.count(F.lit(1)).alias("orders"))
+                 F.sum("_n").alias("orders"))
             .select(who, "session_start",
                     F.timestamp_add("MINUTE", F.lit(gap_minutes), F.col("_end")).alias("session_end"),
                     "orders"))
