@@ -174,23 +174,48 @@ SELECT date_trunc('hour', update_time) AS window_start, status, count(*) AS orde
 FROM ({COMPLETE_ORDERS_SQL}) GROUP BY ALL
 """)
 
-def stream_order_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Keep one current row per (user_mail, creator_id) from the topic stream.
+ORDER_KEY = ["user_mail", "creator_id"]
+ORDER_FIELDS = ["status", "good_count", "city", "amount", "create_time", "update_time"]
+# Which message of an order wins: latest update, then later arrival, higher partition, higher offset.
+MESSAGE_ORDER = ["update_time", "timestamp", "partition", "offset"]
+
+
+def latest_per_order(rows: DataFrame) -> DataFrame:
+    """One row per (user_mail, creator_id): its winning message's fields and ordering columns."""
+    ranking = F.struct(*MESSAGE_ORDER)
+    picked = rows.groupBy(*ORDER_KEY).agg(
+        F.max_by(F.struct(*ORDER_FIELDS, *[F.col(c).alias(f"_o_{c}") for c in MESSAGE_ORDER]), ranking)
+        .alias("v"))
+    return picked.select(*ORDER_KEY, *[F.col(f"v.{c}").alias(c) for c in ORDER_FIELDS],
+                         *[F.col(f"v._o_{c}").alias(c) for c in MESSAGE_ORDER if c != "update_time"])
+
 
-    The aggregation state holds each order's latest message (latest
-    update_time, then arrival, partition and offset); every batch appends the
-    orders it changed, and the current table is the latest row per order.
+def upsert_orders(messages: DataFrame, path: str, checkpoint: str):
+    """Start a stream appending each batch's latest message per order to the order change table.
+
+    Stateless: every micro-batch reduces its own messages and appends them, so
+    no state grows with the number of orders.  The current table is
+    :func:`current_orders`; a replayed batch appends identical rows.
     """
+    orders = complete_order_stream(messages).filter(F.col("creator_id").isNotNull())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest_per_order(batch).write.mode("append").parquet(path)
+
+    return (orders.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def current_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The current order table: the winning row per order over the whole change table."""
+    return latest_per_order(spark.read.parquet(path)).select(*ORDER_KEY, *ORDER_FIELDS)
+
+
+def stream_order_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Keep one current row per (user_mail, creator_id) from the topic stream."""
     run = new_run_folder(spark, "stream-upsert")
-    orders = complete_order_stream(captured_topic(spark, root)).filter(F.col("creator_id").isNotNull())
-    fields = ["status", "good_count", "city", "amount", "create_time", "update_time"]
-    latest = (orders.groupBy("user_mail", "creator_id")
-              .agg(F.max_by(F.struct(*fields), F.struct("update_time", "timestamp", "partition", "offset"))
-                   .alias("v"))
-              .select("user_mail", "creator_id", *[F.col(f"v.{f}").alias(f) for f in fields]))
-    _await(upsert_stream(latest, f"{run}/orders", f"{run}/checkpoint"))
-    return current_rows(spark, f"{run}/orders", ["user_mail", "creator_id"]).select(
-        "user_mail", "creator_id", *fields)
+    _await(upsert_orders(captured_topic(spark, root), f"{run}/orders", f"{run}/checkpoint"))
+    return current_orders(spark, f"{run}/orders")
 
 
 STREAM_ORDER_UPSERT_SQL = with_plain_amounts(f"""

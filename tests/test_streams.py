@@ -124,3 +124,17 @@ def test_live_hourly_counts_agree_with_complete_ones(spark, root):
     # With a lateness longer than the data's span nothing is dropped: every
     # closed hour matches the complete result exactly.
     assert live and all(full[k] == v for k, v in live.items())
+
+
+def test_order_upsert_restart_gives_same_table(spark, root):
+    from ordermill.streaming.jobs import current_orders, upsert_orders
+    run = new_run_folder(spark, "t-upsert-restart")
+    msgs = spark.read.parquet(f"{root}/order_messages.parquet")
+    topic = f"{run}/topic"
+    for i in range(3):
+        _write_part(msgs, topic, 3, i)
+        q = upsert_orders(read_topic_stream(spark, capture_folder=topic, max_files_per_trigger=1),
+                          f"{run}/orders", f"{run}/ck")
+        q.awaitTermination()
+    got = sorted(map(repr, current_orders(spark, f"{run}/orders").collect()))
+    assert got == sorted(map(repr, streaming.stream_order_upsert(spark, root).collect()))
