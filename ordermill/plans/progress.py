@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.runlog import committed_positions
 from ordermill.schemas import RUN_LOG_SCHEMA
 
 _STATE_RANK = {"pending": 0, "running": 0, "failed": 1, "committed": 2}
@@ -52,18 +51,25 @@ class RunLog:
 
     def position(self, job: str):
         """The job's committed position (a driver-side value), or None."""
-        row = committed_positions(self.runs().filter(F.col("job") == job)).select("position").first()
-        return None if row is None else row[0]
+        return self._read(job)[0]
+
+    def _read(self, job: str):
+        """The job's committed position and the next free run id, in one pass over the log."""
+        counted = (F.col("job") == job) & (F.col("state") == "committed") & F.col("hi_key").isNotNull()
+        row = self.runs().agg(F.max_by(F.when(counted, F.col("hi_key")), F.when(counted, F.col("run_id"))),
+                              F.max("run_id")).first()
+        self._next = 1 if row[1] is None else row[1] + 1
+        return row[0], self._next
 
     def _next_id(self) -> int:
-        top = self.runs().agg(F.max("run_id")).first()[0]
-        return 1 if top is None else top + 1
+        return getattr(self, "_next", None) or self._read("")[1]
 
     def _append(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def begin(self, job: str, source: str, sink: str, lo, hi, now: dt.datetime | None = None) -> int:
         run_id = self._next_id()
+        self._next = None
         self._append([(run_id, job, source, sink, "pending", lo, hi, None, None,
                        now or dt.datetime.now(), None)])
         self._started = getattr(self, "_started", {})
