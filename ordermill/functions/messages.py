@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.clock import wall_clock_text
 from ordermill.schemas import MESSAGE_ORDER_SCHEMA
 
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 # Reasons a message cannot become an order, in the order they are tested.
@@ -53,20 +53,26 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``value_text``, ``reason`` and the parsed order fields.
 
     ``reason`` is NULL for a complete order, else the first that applies of
-    ``null_value``, ``bad_utf8``, ``not_json`` and ``incomplete``.  A complete
+    ``null_value``, ``bad_utf8``, ``not_json`` and ``incomplete``.  The text must
+    be one JSON object with nothing but JSON white space around it.  A complete
     order has string ``user_mail``, ``status`` and ``city``, an integer
-    ``good_count``, a numeric ``amount`` and ``create_time``/``update_time`` as
+    ``good_count`` in the range of INT, a numeric ``amount`` and ``create_time``/``update_time`` as
     ``yyyy-MM-dd HH:mm:ss`` text, none NULL; ``creator_id`` is an integer or
     NULL.  Extra fields are ignored.  Parsed fields are NULL unless complete.
     """
     text = value_text(value)
-    variant = F.try_parse_json(F.col("value_text"))
-    is_object = (F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-                 & F.rtrim(F.col("value_text")).endswith("}"))
+    # The parser ignores what follows a complete value.  Inside an array, and
+    # followed by the text's own checksum, a value with anything after it fails.
+    check = F.crc32("value_text")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value_text"), F.lit(","), check.cast("string"), F.lit("]")))
+    variant = F.when(F.try_variant_get(F.col("_list"), "$[1]", "bigint") == check,
+                     F.try_variant_get(F.col("_list"), "$[0]", "variant"))
+    is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     v = F.col("_v")
     creator_t = _field_type(v, "creator_id")
     complete = (_is_text(v, "user_mail") & _is_text(v, "status") & _is_text(v, "city")
-                & _is_integer(v, "good_count") & _is_number(v, "amount")
+                & _is_integer(v, "good_count") & F.try_variant_get(v, "$.good_count", "int").isNotNull()
+                & _is_number(v, "amount")
                 & F.col("_create").isNotNull() & F.col("_update").isNotNull()
                 & (creator_t.isNull() | creator_t.isin("VOID", *_INTEGER_TYPES)))
     reason = (F.when(F.col(value).isNull(), F.lit(NULL_VALUE))
@@ -75,6 +81,7 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
               .when(~F.coalesce(F.col("_complete"), F.lit(False)), F.lit(INCOMPLETE)))
     ok = F.col("reason").isNull()
     parsed = (df.withColumn("value_text", text)
+              .withColumn("_list", listed)
               .withColumn("_v", variant)
               .withColumn("_obj", is_object)
               .withColumn("_create", _time(v, "create_time"))

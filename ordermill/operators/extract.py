@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import meets_min_amount, ntz
+from ordermill.session import checkpoint_root
 from ordermill.functions.clock import exact_seconds_between
 
 DAY = dt.timedelta(days=1)
@@ -126,6 +127,7 @@ def first_empty_chunk(df: DataFrame, key: str = "order_id", start: int = 0,
     spark = df.sparkSession
     # One row per non-empty chunk, used by several subqueries below: written to
     # the checkpoint folder once, so the key column is scanned once.
+    checkpoint_root(spark)
     counts = chunk_counts(df, key, start, step).checkpoint()
     present = counts.select("chunk")
     candidates = (present.select((F.col("chunk") + 1).alias("chunk"))

@@ -3,7 +3,7 @@
 An export can hold exact copies and several versions of one order.  The latest
 version has the latest ``update_time``; ties go to the greatest status, then
 city, then mail, then amount (text by code point, NULL lowest), then the
-optional extra keys.  ``max_by`` over a struct does this in one sort-based
+optional extra keys.  The maximum of one struct in that order does this in one
 aggregate with a partial step before the shuffle on ``order_id``.
 """
 
@@ -21,8 +21,7 @@ def latest_version(df: DataFrame, key: str = "order_id",
     order = list(tie_order or TIE_ORDER)
     rest = [c for c in df.columns if c not in order and c != key]
     ranking = F.struct(*[F.col(c) for c in order + rest])
-    row = F.struct(*[F.col(c) for c in df.columns if c != key])
-    picked = df.groupBy(key).agg(F.max_by(row, ranking).alias("_row"))
+    picked = df.groupBy(key).agg(F.max(ranking).alias("_row"))
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c != key]) \
         .select(*df.columns)
 

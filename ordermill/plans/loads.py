@@ -3,14 +3,13 @@
 Each job reads its source once, with the slice bounds as pushed filters,
 applies the detail rule (``create_date`` and ``amount >= 10``) and writes
 every sink from the same rows.  Safety on rerun and retry comes from the
-sinks' layout, not from driver loops:
+sinks, not from driver loops:
 
 * a bookmarked load fixes its key range ``(position, hi]`` in the run log
-  before reading, skips keys a sink already holds in that range, and moves the
-  position only after every sink is written;
-* day and chunk backfills skip orders the sink already holds in their range,
-  so running them again adds nothing (a Parquet write commits as a whole, so
-  a failed write leaves nothing behind to skip);
+  before reading, gives each sink the rows it lacks in that range, and moves
+  the position only after every sink is written;
+* day and chunk backfills also add only the rows that the sink lacks in their
+  range, so running them again adds what is new in the source and nothing else;
 * resume and insert-only syncs start above what the target already holds.
 """
 
@@ -30,7 +29,7 @@ from ordermill.plans.progress import RunLog
 from ordermill.plans.sqltext import with_plain_amounts
 from ordermill.schemas import ORDER_COLUMNS
 from ordermill.session import new_run_folder
-from ordermill.sources.sinks import ParquetSink
+from ordermill.sources.sinks import ParquetSink, Sink
 from ordermill.sources.tables import LayeredTable, read_table
 
 BACKFILL_START = dt.datetime(2022, 3, 12)
@@ -49,22 +48,22 @@ def _kept_count():
 
 def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log: RunLog,
                     job: str, source_name: str, key: str = "order_id",
-                    fail_after: str | None = None, persist_batch: bool = True,
+                    fail_after: str | None = None, persist_batch: bool = False,
                     hi_key: int | None = None) -> dict:
     """Load source rows past the job's committed position into every sink, then commit.
 
     1. The position comes from the run log; the upper bound ``hi`` is the
        source's highest key above it, fixed before reading, so a re-read after
        a lost executor returns the same rows.
-    2. The range is recorded as pending, then read once and persisted; one
-       observation counts rows read and rows kept during the first write.
-    3. Each sink gets the rows whose key it does not already hold in the
-       range, so a retry after a failure between sinks fills only the gaps.
+    2. The range is recorded as pending; one observation counts rows read and
+       rows kept during the first write.
+    3. Each sink gets the rows it does not already hold in the range, repeats
+       counted, so a retry after a failure fills only the gaps.
     4. The run is committed with its counts, which moves the position to
        ``hi``.  A run that finds nothing above the position writes nothing.
 
-    ``persist_batch=False`` re-reads the fixed range for each sink instead of
-    caching it, for a first load too large to hold on executor disks.
+    Every sink reads the fixed range anew.  ``persist_batch=True`` keeps it on
+    the executors instead, for a small range of a source that is slow to read.
     ``hi_key`` gives the upper bound directly, for sources that cannot compute
     a maximum cheaply (Spark's JDBC source does not push ``max`` down; take it
     from ``jdbc_max_key`` instead).
@@ -81,12 +80,14 @@ def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log
     batch = extract.after_position(source, pos, key, upto=hi)
     counted = batch.observe(obs, F.count(F.lit(1)).alias("rows_read"), _kept_count().alias("rows_written"))
     detail = to_detail(counted)
+    in_range = F.col(key) <= F.lit(hi)
+    if pos is not None:
+        in_range = in_range & (F.col(key) > F.lit(pos))
     if persist_batch:
         detail = detail.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for sink in sinks:
-            held = sink.keys_in_range(spark, key, pos, hi)
-            sink.append(detail if held is None else detail.join(held, key, "left_anti"))
+            sink.append_missing(detail, in_range)
             if fail_after == sink.name:
                 raise SinkFailure(f"stopped after writing {sink.name}")
         metrics = obs.get
@@ -102,33 +103,33 @@ def bookmarked_load(spark: SparkSession, source: DataFrame, sinks: Sequence, log
             detail.unpersist()
 
 
-def day_window_backfill(source: DataFrame, sink: ParquetSink, start=BACKFILL_START,
+def day_window_backfill(source: DataFrame, sink: Sink, start=BACKFILL_START,
                         as_of=BACKFILL_AS_OF, step: dt.timedelta = extract.DAY,
-                        audit_sink: ParquetSink | None = None, key: str = "order_id") -> None:
+                        audit_sink: Sink | None = None) -> None:
     """Backfill ``[start, midnight(as_of))`` one window at a time, in one pass.
 
-    One read covers every window; empty days do not end the load.  Orders the
-    sink already holds in the range are skipped, so running the backfill again
-    over the same days adds nothing.  The per-window audit (empty windows
-    included) is appended to ``audit_sink`` when given.
+    One read covers every window; empty days do not end the load.  Rows the
+    sink already holds in the range are not added again.  The per-window audit
+    (empty windows included) is appended to ``audit_sink`` when given.
     """
     rows = extract.day_windows(source, start, as_of, step).drop("window_start", "window_end")
     lo, hi = extract._as_datetime(start), extract.midnight(as_of)
     in_range = (F.col("create_time") >= ntz(lo)) & (F.col("create_time") < ntz(hi))
-    sink.append_new(source.sparkSession, to_detail(rows), key, in_range)
+    detail = to_detail(rows)
+    added = sink.append_missing(detail, in_range)
     if audit_sink is not None:
-        audit_sink.append(audit.audit_by_window(source, start, as_of, step))
+        audit_sink.append(audit.audit_by_window(source, start, as_of, step, written=None if added is detail else added))
 
 
-def id_chunk_backfill(source: DataFrame, sink: ParquetSink, key: str = "order_id", start: int = 0,
+def id_chunk_backfill(source: DataFrame, sink: Sink, key: str = "order_id", start: int = 0,
                       step: int = CHUNK_STEP, stop_at_gap: bool = False,
-                      audit_sink: ParquetSink | None = None) -> None:
+                      audit_sink: Sink | None = None) -> None:
     """Backfill id chunks ``[start + k*step, start + (k+1)*step)`` in one pass.
 
     All chunks up to the highest key load, empty ones passed over; with
     ``stop_at_gap`` only the chunks before the first empty one load, as a
-    loop that stops at an empty chunk would.  Ids the sink already holds in
-    the loaded range are skipped, so a rerun adds nothing.
+    loop that stops at an empty chunk would.  Rows the sink already holds in
+    the loaded range are not added again.
     """
     if stop_at_gap:
         stop = extract.first_empty_chunk(source, key, start, step).select("first_missing_id").scalar()
@@ -137,9 +138,10 @@ def id_chunk_backfill(source: DataFrame, sink: ParquetSink, key: str = "order_id
     else:
         rows = source.filter(F.col(key) >= start)
         in_range = F.col(key) >= start
-    sink.append_new(source.sparkSession, to_detail(rows), key, in_range)
+    detail = to_detail(rows)
+    added = sink.append_missing(detail, in_range)
     if audit_sink is not None:
-        report = audit.audit_by_chunk(source, key, start, step)
+        report = audit.audit_by_chunk(source, key, start, step, written=None if added is detail else added)
         if stop_at_gap:
             report = report.filter(F.col("chunk_lo") < stop)
         audit_sink.append(report)
@@ -149,17 +151,18 @@ def resume_load(source: DataFrame, target: LayeredTable, key: str = "order_id",
                 inclusive: bool = False) -> DataFrame:
     """Append source rows above the target's highest key (or at it, if ``inclusive``).
 
-    Returns the appended rows.  An empty target takes every source row.
+    Returns the appended rows.  An empty or missing target takes every source row.
     """
-    rows = to_detail(extract.above_watermark(source, target.read(), key, inclusive))
-    return target.append(rows)
+    held = target.read()
+    rows = source if held is None else extract.above_watermark(source, held, key, inclusive)
+    return target.append(to_detail(rows))
 
 
 def run_detail_job(spark: SparkSession, source: DataFrame, strategy: str, sinks: Sequence,
                    log: RunLog | None = None, job: str = "detail", **params):
     """Run one detail load by strategy name.
 
-    ``bookmark``: rows past the job's committed position (``log`` required);
+    ``bookmark``: rows past the job's committed position (``log`` required, ``hi_key`` optional);
     ``since_midnight``: rows created since midnight of ``as_of``;
     ``day_window``: days from ``start`` to midnight of ``as_of``;
     ``id_chunk``: id chunks from ``start`` by ``step`` (``stop_at_gap`` optional);
@@ -167,7 +170,7 @@ def run_detail_job(spark: SparkSession, source: DataFrame, strategy: str, sinks:
     """
     if strategy == "bookmark":
         return bookmarked_load(spark, source, sinks, log, job, params.get("source_name", "source"),
-                               params.get("key", "order_id"))
+                               params.get("key", "order_id"), hi_key=params.get("hi_key"))
     if strategy == "since_midnight":
         rows = to_detail(extract.since_midnight(source, params["as_of"]))
         for sink in sinks:
@@ -185,9 +188,10 @@ def run_detail_job(spark: SparkSession, source: DataFrame, strategy: str, sinks:
     if strategy == "resume":
         key = params.get("key", "order_id")
         held = sinks[0].read(spark)
-        rows = source if held is None else extract.above_watermark(source, held, key,
-                                                                  params.get("inclusive", False))
-        rows = to_detail(rows)
+        # the bound is fixed before the first write, so that all sinks get the same rows
+        top = None if held is None else held.agg(F.max(key)).first()[0]
+        above = F.lit(True) if top is None else F.col(key) >= top if params.get("inclusive") else F.col(key) > top
+        rows = to_detail(source.filter(above))
         for sink in sinks:
             sink.append(rows)
         return None

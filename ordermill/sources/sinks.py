@@ -1,8 +1,9 @@
 """Sinks a load writes to: Parquet folders, catalog tables and JDBC tables.
 
-Every sink can append a DataFrame, read itself back, and list the keys it
-already holds in a key range.  The last lets a retried load skip rows a
-failed attempt already wrote, so a retry leaves each row once in each sink.
+Every sink can append a DataFrame, read itself back, and append only the rows
+it lacks.  The last compares whole rows and counts repeats, so a retry after a
+partly committed write, or a rerun after new versions arrived, leaves each
+source row once in each sink.
 Sinks only ever add files; replacing a table is done by publishing a new
 version (see ``ordermill.plans.warehouse.publish_version``).
 """
@@ -15,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.session import new_run_folder
+
 
 def _range(df: DataFrame, key: str, lo, hi) -> DataFrame:
     cond = F.col(key) <= F.lit(hi)
@@ -23,8 +26,38 @@ def _range(df: DataFrame, key: str, lo, hi) -> DataFrame:
     return df.filter(cond)
 
 
+class Sink:
+    """What all sinks share, given their ``read`` and ``append``."""
+
+    def keys_in_range(self, spark: SparkSession, key: str, lo, hi) -> DataFrame | None:
+        held = self.read(spark)
+        return None if held is None else _range(held, key, lo, hi).select(key).distinct()
+
+    def append_missing(self, df: DataFrame, condition) -> DataFrame:
+        """Append the rows of ``df`` that are not among the sink's rows meeting ``condition``, and return them.
+
+        Rows are equal if all columns are, NULL and NaN included; of a row that
+        ``df`` holds three times and the sink once, two are added.  Where the
+        sink has no row in the range, ``df`` itself is appended and returned
+        without a comparison.
+        """
+        spark = df.sparkSession
+        held = self.read(spark)
+        if held is not None:
+            held = held.filter(condition)
+        if held is None or held.isEmpty():
+            self.append(df)
+            return df
+        same = [(F.col(f.name) if f.name in held.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in df.schema]
+        path = new_run_folder(spark, "missing-rows")
+        df.exceptAll(held.select(*same)).write.parquet(path)
+        rows = spark.read.schema(df.schema).parquet(path)
+        self.append(rows)
+        return rows
+
+
 @dataclass
-class ParquetSink:
+class ParquetSink(Sink):
     """A Parquet folder, optionally split into one sub-folder per value of ``partition_by``.
 
     ``rebalance_by`` asks adaptive execution for evenly sized output files per
@@ -52,29 +85,9 @@ class ParquetSink:
         except AnalysisException:
             return None
 
-    def keys_in_range(self, spark: SparkSession, key: str, lo, hi) -> DataFrame | None:
-        held = self.read(spark)
-        return None if held is None else _range(held, key, lo, hi).select(key).distinct()
-
-    def held_keys(self, spark: SparkSession, key: str, condition) -> DataFrame | None:
-        """Distinct keys of stored rows meeting ``condition`` (pushed to the scan)."""
-        held = self.read(spark)
-        return None if held is None else held.filter(condition).select(key).distinct()
-
-    def append_new(self, spark: SparkSession, df: DataFrame, key: str, condition) -> DataFrame:
-        """Append the rows of ``df`` whose key the sink does not hold among rows meeting ``condition``.
-
-        Running the same load again appends nothing, and nothing is ever
-        deleted.  Returns the rows appended (as a plan over ``df``).
-        """
-        held = self.held_keys(spark, key, condition)
-        rows = df if held is None else df.join(held, key, "left_anti")
-        self.append(rows)
-        return rows
-
 
 @dataclass
-class CatalogSink:
+class CatalogSink(Sink):
     """A table found by its catalog name, created on the first append."""
 
     table: str
@@ -94,13 +107,9 @@ class CatalogSink:
     def read(self, spark: SparkSession) -> DataFrame | None:
         return spark.table(self.table) if spark.catalog.tableExists(self.table) else None
 
-    def keys_in_range(self, spark: SparkSession, key: str, lo, hi) -> DataFrame | None:
-        held = self.read(spark)
-        return None if held is None else _range(held, key, lo, hi).select(key).distinct()
-
 
 @dataclass
-class JdbcSink:
+class JdbcSink(Sink):
     """A database table written and read through Spark's JDBC data source.
 
     ``column_types`` sets the created table's column types (for example wide
@@ -147,7 +156,3 @@ class JdbcSink:
             if c in df.columns:
                 df = df.withColumn(c, F.col(c).cast(t))
         return df
-
-    def keys_in_range(self, spark: SparkSession, key: str, lo, hi) -> DataFrame | None:
-        held = self.read(spark)
-        return None if held is None else _range(held, key, lo, hi).select(key).distinct()

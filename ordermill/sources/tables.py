@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -56,27 +56,33 @@ class LayeredTable:
     def __init__(self, spark: SparkSession, base: list[str], own: str):
         self.spark, self.base, self.own = spark, list(base), own
 
-    def own_rows(self) -> DataFrame | None:
+    def _stored(self, path: str) -> DataFrame | None:
+        """The rows at ``path``; None if it does not exist or holds no file yet."""
         try:
-            return self.spark.read.parquet(self.own)
+            return self.spark.read.parquet(path)
         except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            if any(x in str(err) for x in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
                 return None
             raise
 
-    def read(self) -> DataFrame:
-        frames = [self.spark.read.parquet(p) for p in self.base]
+    def own_rows(self) -> DataFrame | None:
+        return self._stored(self.own)
+
+    def read(self) -> DataFrame | None:
+        """All rows; None if no location exists."""
+        frames = [f for f in map(self._stored, self.base) if f is not None]
         own = self.own_rows()
         if own is not None:
             frames.append(own.drop("load_id"))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+        out = None
+        for f in frames:
+            out = f if out is None else out.unionByName(f)
         return out
 
     def append(self, df: DataFrame) -> DataFrame:
         """Append ``df`` and return the appended rows as stored."""
         load_id = uuid.uuid4().hex
         df.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(self.own)
-        stored = self.own_rows()
+        # a declared schema: an append of no rows leaves no file to take it from
+        stored = self.spark.read.schema(StructType([*df.schema.fields, StructField("load_id", StringType())])).parquet(self.own)
         return stored.filter(F.col("load_id") == load_id).drop("load_id")

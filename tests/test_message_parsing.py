@@ -31,12 +31,21 @@ def test_reasons(spark):
         GOOD.replace('1647072000000', 'null'): None,
         GOOD.replace('19.99', '20'): None,
         GOOD[:-1] + ', "coupon_code": "CP1"}': None,
+        " \t\r\n" + GOOD + "\n": None,
         None: "null_value",
         b"\xff\xfe{bad": "bad_utf8",
         "heartbeat 1700000000": "not_json",
         GOOD[:40]: "not_json",
         "[1, 2]": "not_json",
         GOOD + " junk": "not_json",
+        GOOD + GOOD: "not_json",
+        GOOD + "," + GOOD: "not_json",
+        GOOD + "}": "not_json",
+        GOOD + " junk }": "not_json",
+        GOOD + "], [" + GOOD: "not_json",
+        "": "not_json",
+        GOOD.replace('"good_count": 3', '"good_count": 3000000000'): "incomplete",
+        GOOD.replace('08:00:00"', '08:00:00\\n"'): "incomplete",
         GOOD.replace('"city": "X", ', ''): "incomplete",
         GOOD.replace('19.99', '"19.99"'): "incomplete",
         GOOD.replace('19.99', 'null'): "incomplete",
@@ -55,4 +64,4 @@ def test_reasons(spark):
     assert first["create_time"] == dt.datetime(2022, 3, 12, 7, 55)
     assert rows[1]["city"] == "西安" and rows[2]["city"] == "西安"
     assert rows[3]["creator_id"] is None and rows[5]["amount"] == 20.0
-    assert all(r["user_mail"] is None for r in rows[7:])
+    assert all(r["user_mail"] is None for r in rows[8:])
