@@ -62,6 +62,12 @@ def after_composite_position(df: DataFrame, keys: list[str], position: list) ->
     return df.filter(cond)
 
 
+def up_to_composite_position(df: DataFrame, keys: list[str], position: list) -> DataFrame:
+    """Rows whose key tuple is at most ``position``, compared left to right; the first key's bound is pushed down."""
+    whole = F.struct(*keys) <= F.struct(*[_literal(v).alias(k) for k, v in zip(keys, position)])
+    return df.filter((F.col(keys[0]) <= _literal(position[0])) & whole)
+
+
 def _literal(value) -> Column:
     if isinstance(value, (dt.datetime, dt.date)):
         return ntz(value)

@@ -108,18 +108,19 @@ def create_time_rule_breaks(orders: DataFrame) -> DataFrame:
 def id_gaps(orders: DataFrame, key: str = "order_id", block: int = 1 << 20) -> DataFrame:
     """Holes between neighbouring distinct ids: start, end and width.
 
-    Ids are cut into blocks of ``block`` values; ``lead`` runs inside each
-    block, so a window never holds more than ``block`` ids.  The neighbour of a
-    block's last id is the first id of the next non-empty block, found from a
-    per-block summary that has one row per block.
+    Ids are cut into blocks of ``block`` values, and ``lead`` runs inside each
+    block.  Every block then counts as one span from its first to its last id,
+    and spans are compared the same way in blocks of ``block`` times as many
+    values, so no window grows with the table.
     """
-    ids = orders.select(F.col(key).alias("id")).filter(F.col("id").isNotNull()).distinct()
-    ids = ids.withColumn("blk", F.expr(f"(id - pmod(id, {block})) div {block}"))
-    inner = (ids.withColumn("nxt", F.lead("id").over(Window.partitionBy("blk").orderBy("id")))
-             .filter(F.col("nxt").isNotNull()).select("id", "nxt"))
-    edges = ids.groupBy("blk").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    across = (edges.withColumn("nxt", F.lead("lo").over(Window.orderBy("blk")))
-              .filter(F.col("nxt").isNotNull()).select(F.col("hi").alias("id"), "nxt"))
-    pairs = inner.unionByName(across).filter(F.col("nxt") - F.col("id") > 1)
-    return pairs.select((F.col("id") + 1).alias("gap_start"), (F.col("nxt") - 1).alias("gap_end"),
-                        (F.col("nxt") - F.col("id") - 1).alias("width"))
+    ids = orders.select(F.col(key).alias("lo"), F.col(key).alias("hi")).filter(F.col("lo").isNotNull()).distinct()
+    spans, gaps = ids, None
+    for width in (block, block ** 2, block ** 3, None):
+        part = F.lit(0) if width is None else F.expr(f"(lo - pmod(lo, {width})) div {width}")
+        spans = spans.withColumn("part", part)
+        following = F.lead("lo").over(Window.partitionBy("part").orderBy("lo"))
+        found = spans.select("hi", following.alias("nxt")).filter(F.col("nxt") - F.col("hi") > 1)
+        gaps = found if gaps is None else gaps.unionByName(found)
+        spans = spans.groupBy("part").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).select("lo", "hi")
+    return gaps.select((F.col("hi") + 1).alias("gap_start"), (F.col("nxt") - 1).alias("gap_end"),
+                       (F.col("nxt") - F.col("hi") - 1).alias("width"))

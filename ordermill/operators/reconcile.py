@@ -55,13 +55,15 @@ def reconcile_by_day(orders_ex: DataFrame, detail: DataFrame) -> DataFrame:
     expected = current_source_detail(orders_ex).select("order_id", F.col("create_date").alias("exp_date"))
     loaded = latest_target_rows(detail).select("order_id", F.col("create_date").alias("load_date"))
     both = expected.join(loaded, "order_id", "full")
-    on_expected = both.filter(F.col("exp_date").isNotNull()).select(
-        F.col("exp_date").alias("create_date"), F.lit(1).alias("expected"), F.lit(0).alias("loaded"),
-        F.when(F.col("load_date").isNull(), 1).otherwise(0).alias("missing"), F.lit(0).alias("unexpected"))
-    on_loaded = both.filter(F.col("load_date").isNotNull()).select(
-        F.col("load_date").alias("create_date"), F.lit(0).alias("expected"), F.lit(1).alias("loaded"),
-        F.lit(0).alias("missing"), F.when(F.col("exp_date").isNull(), 1).otherwise(0).alias("unexpected"))
-    return (on_expected.unionByName(on_loaded).groupBy("create_date")
+    def on_day(date: str, expected, loaded, missing, unexpected):
+        return F.when(F.col(date).isNotNull(), F.struct(
+            F.col(date).alias("create_date"), F.lit(expected).alias("expected"), F.lit(loaded).alias("loaded"),
+            missing.cast("int").alias("missing"), unexpected.cast("int").alias("unexpected")))
+
+    # an order counts on the day it is expected and on the day it is loaded
+    days = F.array(on_day("exp_date", 1, 0, F.col("load_date").isNull(), F.lit(False)),
+                   on_day("load_date", 0, 1, F.lit(False), F.col("exp_date").isNull()))
+    return (both.select(F.inline(F.array_compact(days))).groupBy("create_date")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("expected", "loaded", "missing", "unexpected")]))
 
 

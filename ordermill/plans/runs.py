@@ -56,6 +56,29 @@ FROM load_runs GROUP BY job
 """
 
 
+def chunk_load_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per id chunk: attempts, the newest one's state, and the committed run that wrote the chunk."""
+    committed = F.when(F.col("state") == "committed", F.col("chunk_run_id"))
+    writer = F.max_by(F.struct("run_id", "finished_at", "rows_written"), committed)
+    return (read_table(spark, root, "chunk_runs").groupBy("chunk_lo", "chunk_hi")
+            .agg(F.count(F.lit(1)).alias("attempts"), F.max_by("state", "chunk_run_id").alias("last_state"), writer.alias("w"))
+            .select("chunk_lo", "chunk_hi", "attempts", "last_state", F.col("w.run_id").alias("written_by"),
+                    F.col("w.finished_at").alias("written_at"), F.col("w.rows_written").alias("rows_written")))
+
+
+CHUNK_LOAD_PROGRESS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY chunk_lo, chunk_hi ORDER BY chunk_run_id DESC) AS newest,
+         row_number() OVER (PARTITION BY chunk_lo, chunk_hi, state ORDER BY chunk_run_id DESC) AS newest_in_state
+  FROM chunk_runs)
+SELECT chunk_lo, chunk_hi, count(*) AS attempts, max(state) FILTER (WHERE newest = 1) AS last_state,
+       max(run_id) FILTER (WHERE state = 'committed' AND newest_in_state = 1) AS written_by,
+       max(finished_at) FILTER (WHERE state = 'committed' AND newest_in_state = 1) AS written_at,
+       max(rows_written) FILTER (WHERE state = 'committed' AND newest_in_state = 1) AS rows_written
+FROM ranked GROUP BY chunk_lo, chunk_hi
+"""
+
+
 def load_run_throughput(spark: SparkSession, root: str) -> DataFrame:
     """Rows read per second of each finished committed run, to size load windows."""
     runs = read_table(spark, root, "load_runs")

@@ -141,21 +141,3 @@ SELECT CAST(chunks.chunk AS BIGINT) AS chunk, CAST(chunks.chunk * {CHUNK_STEP} A
        CAST(coalesce(rows_written, 0) AS BIGINT) AS rows_written
 FROM chunks LEFT JOIN counted USING (chunk)
 """)
-
-
-def multi_key_bookmark_read(source: DataFrame, position: tuple) -> DataFrame:
-    """Rows past a (create_time, order_id) position, with the new position on every row."""
-    rows = extract.after_composite_position(source, ["create_time", "order_id"], list(position))
-    newest = rows.agg(F.max(F.struct("create_time", "order_id")).alias("p"))
-    return rows.select(*source.columns,
-                       newest.select("p.create_time").scalar().alias("new_create_time"),
-                       newest.select("p.order_id").scalar().alias("new_order_id"))
-
-
-MULTI_KEY_BOOKMARK_SCAN_SQL = with_plain_amounts("""
-WITH r AS (SELECT * FROM shop_orders
-           WHERE create_time > TIMESTAMP '2022-06-15 12:00:00'
-              OR (create_time = TIMESTAMP '2022-06-15 12:00:00' AND order_id > 0))
-SELECT r.*, m.create_time AS new_create_time, m.order_id AS new_order_id
-FROM r, (SELECT create_time, order_id FROM r ORDER BY create_time DESC, order_id DESC LIMIT 1) m
-""")

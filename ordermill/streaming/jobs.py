@@ -10,23 +10,24 @@ read back after the stream has consumed it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ordermill.functions import instant_to_wall_clock
-from ordermill.functions.clock import wall_clock_to_instant
 from ordermill.functions.messages import encode_order_json, parse_order_messages
 from ordermill.operators.messages import message_detail
 from ordermill.operators.sequence import sessions
 from ordermill.plans.messages import COMPLETE_ORDERS_SQL
 from ordermill.plans.sqltext import with_plain_amounts
-from ordermill.schemas import MESSAGE_ORDER_COLUMNS, ORDER_SCHEMA
+from ordermill.schemas import MESSAGE_ORDER_COLUMNS, MESSAGE_ORDER_SCHEMA, ORDER_SCHEMA
 from ordermill.session import new_run_folder
+from ordermill.sources.sinks import ParquetSink, Sink
 from ordermill.sources.topic import read_table_stream, read_topic_stream, write_topic_stream
 from ordermill.streaming.upsert import current_rows, upsert_stream
 
 ORDER_TOPIC = "shop-orders"
-ID_BITS_FOR_OFFSET = 40
 
 
 def _await(query) -> None:
@@ -80,38 +81,72 @@ FROM shop_orders
 
 # ---------------------------------------------------------------- consume
 
-def order_id_from_position() -> F.Column:
-    """A unique order id from the message position: ``partition << 40 | offset``.
+POSITION = ["topic", "partition", "offset"]
 
-    The same message always gets the same id, so a replayed micro-batch can be
-    recognised, unlike ids from a counter.
-    """
-    return F.shiftleft(F.col("partition").cast("bigint"), ID_BITS_FOR_OFFSET) + F.col("offset")
+
+def _not_held(rows: DataFrame, sink: Sink, lo: int, hi: int) -> DataFrame:
+    """The rows whose message position ``sink`` lacks; all positions lie between offsets ``lo`` and ``hi``."""
+    held = sink.read(rows.sparkSession)
+    if held is None:
+        return rows
+    return rows.join(held.filter(F.col("offset").between(lo, hi)).select(*POSITION), POSITION, "left_anti")
 
 
-def consume_orders(messages: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
-    """Insert complete orders into the order table and quarantine the rest.
+def consume_orders(messages: DataFrame, orders: Sink, quarantine: Sink, checkpoint: str):
+    """Start a stream that inserts complete orders into one sink and keeps the rejected messages in another.
 
-    Two file-sink queries over the same parsed stream, each with its own
-    checkpoint, so each output lands every message exactly once.
+    Each micro-batch is parsed once.  Both outputs carry the message's topic,
+    partition and offset, and a batch that runs again adds only the positions an
+    output lacks, so a restart neither loses nor repeats a message.  New rows
+    get order ids above the highest in the table, in order of partition and
+    offset.  One consumer at a time may write to a table.
     """
-    parsed = parse_order_messages(messages)
-    orders = parsed.filter(F.col("reason").isNull()).select(
-        order_id_from_position().alias("order_id"), *[c for c in MESSAGE_ORDER_COLUMNS])
-    bad = parsed.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason",
-        F.when(F.col("reason").isin("null_value", "bad_utf8"), F.lit(None)).otherwise(F.col("value_text"))
-        .alias("value_text"))
-    for rows, path, name in ((orders, table, "orders"), (bad, quarantine, "quarantine")):
-        _await(rows.writeStream.format("parquet").option("path", path)
-               .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+    highest = None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal highest
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # one row per topic partition
+            spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), (F.max("offset") - F.min("offset") + 1).alias("n"))
+            lo, hi, width = spans.agg(F.min("lo"), F.max(F.col("lo") + F.col("n") - 1), F.sum("n")).first()
+            if lo is None:
+                return
+            if highest is None:
+                held = orders.read(batch.sparkSession)
+                highest = held and held.agg(F.max("order_id")).first()[0] or 0
+            up_to_here = F.sum("n").over(Window.orderBy("topic", "partition"))
+            first_ids = spans.select("topic", "partition", "lo", (F.lit(highest + 1) + up_to_here - F.col("n")).alias("first_id"))
+            good = _not_held(batch.filter(F.col("reason").isNull()).select(*POSITION, *MESSAGE_ORDER_COLUMNS), orders, lo, hi)
+            orders.append(good.join(first_ids, ["topic", "partition"])
+                          .select((F.col("first_id") + F.col("offset") - F.col("lo")).alias("order_id"), *MESSAGE_ORDER_COLUMNS, *POSITION))
+            text = F.when(~F.col("reason").isin("null_value", "bad_utf8"), F.col("value_text"))
+            quarantine.append(_not_held(batch.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", text.alias("value_text")),
+                                        quarantine, lo, hi))
+            highest += width
+        finally:
+            batch.unpersist()
+
+    return (parse_order_messages(messages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def topic_to_order_table(spark: SparkSession, root: str) -> DataFrame:
     """Consume the topic into the operational order table; quarantine incomplete messages."""
     run = new_run_folder(spark, "from-topic")
-    consume_orders(captured_topic(spark, root), f"{run}/order", f"{run}/quarantine", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/order")
+    _await(consume_orders(captured_topic(spark, root), ParquetSink(f"{run}/order"), ParquetSink(f"{run}/quarantine"), f"{run}/checkpoint"))
+    schema = StructType([StructField("order_id", LongType()), *MESSAGE_ORDER_SCHEMA.fields])
+    return read_landed(spark, f"{run}/order", schema)
+
+
+def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream wrote to ``path``; no rows if no message qualified and nothing was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def stream_detail_to_parquet(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +155,7 @@ def stream_detail_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     detail = message_detail(complete_order_stream(captured_topic(spark, root)).select(*MESSAGE_ORDER_COLUMNS))
     _await(detail.writeStream.format("parquet").partitionBy("create_date").option("path", f"{run}/detail")
            .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    return spark.read.parquet(f"{run}/detail").select(*MESSAGE_ORDER_COLUMNS, "create_date")
+    return read_landed(spark, f"{run}/detail", detail.schema).select(*MESSAGE_ORDER_COLUMNS, "create_date")
 
 
 STREAM_DETAIL_TO_PARQUET_SQL = with_plain_amounts(f"""
@@ -141,7 +176,7 @@ def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
                     F.sum("good_count").cast("bigint").alias("good_count"),
                     F.sum("amount").alias("amount")))
     _await(upsert_stream(changes, f"{run}/summary", f"{run}/checkpoint", "create_date"))
-    return current_rows(spark, f"{run}/summary", ["status", "city", "create_date"]).select(
+    return current_rows(spark, f"{run}/summary", ["status", "city", "create_date"], changes.schema).select(
         "status", "city", "order_count", "good_count", "amount", "create_date")
 
 
@@ -165,7 +200,7 @@ def stream_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
                .select(F.col("w.start").alias("window_start"), "status", "orders", "amount",
                        F.to_date(F.col("w.start")).alias("window_date")))
     _await(upsert_stream(changes, f"{run}/hourly", f"{run}/checkpoint", "window_date"))
-    return current_rows(spark, f"{run}/hourly", ["window_start", "status"]).select(
+    return current_rows(spark, f"{run}/hourly", ["window_start", "status"], changes.schema).select(
         "window_start", "status", "orders", "amount")
 
 
@@ -182,12 +217,8 @@ MESSAGE_ORDER = ["update_time", "timestamp", "partition", "offset"]
 
 def latest_per_order(rows: DataFrame) -> DataFrame:
     """One row per (user_mail, creator_id): its winning message's fields and ordering columns."""
-    ranking = F.struct(*MESSAGE_ORDER)
-    picked = rows.groupBy(*ORDER_KEY).agg(
-        F.max_by(F.struct(*ORDER_FIELDS, *[F.col(c).alias(f"_o_{c}") for c in MESSAGE_ORDER]), ranking)
-        .alias("v"))
-    return picked.select(*ORDER_KEY, *[F.col(f"v.{c}").alias(c) for c in ORDER_FIELDS],
-                         *[F.col(f"v._o_{c}").alias(c) for c in MESSAGE_ORDER if c != "update_time"])
+    others = [c for c in ORDER_FIELDS if c not in MESSAGE_ORDER]
+    return rows.groupBy(*ORDER_KEY).agg(F.max(F.struct(*MESSAGE_ORDER, *others)).alias("v")).select(*ORDER_KEY, "v.*")
 
 
 def upsert_orders(messages: DataFrame, path: str, checkpoint: str):
@@ -237,7 +268,7 @@ def stream_buyer_sessions(spark: SparkSession, root: str) -> DataFrame:
     landed = complete_order_stream(captured_topic(spark, root)).select("user_mail", "update_time")
     _await(landed.writeStream.format("parquet").option("path", f"{run}/orders")
            .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    return sessions(spark.read.parquet(f"{run}/orders"), "user_mail", "update_time", 30)
+    return sessions(read_landed(spark, f"{run}/orders", landed.schema), "user_mail", "update_time", 30)
 
 
 STREAM_BUYER_SESSIONS_SQL = with_plain_amounts(f"""
@@ -252,67 +283,3 @@ SELECT user_mail, min(update_time) AS session_start, max(update_time) + INTERVAL
        count(*) AS orders
 FROM s GROUP BY user_mail, sid
 """)
-
-
-def consume_orders_to_jdbc(messages: DataFrame, sink, checkpoint: str):
-    """Insert complete orders from the topic into a database table, exactly once.
-
-    Each micro-batch is written through the sink's JDBC writer.  Spark commits
-    JDBC writes per partition and replays a batch after a failure, so rows
-    whose ``order_id`` (from the message position) the table already holds in
-    the batch's id range are skipped; a replay only fills what is missing.
-    """
-    from pyspark import StorageLevel
-    orders = complete_order_stream(messages).select(order_id_from_position().alias("order_id"),
-                                                    *MESSAGE_ORDER_COLUMNS)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            lo_hi = batch.agg(F.min("order_id"), F.max("order_id")).first()
-            if lo_hi[0] is None:
-                return
-            held = sink.keys_in_range(batch.sparkSession, "order_id", lo_hi[0] - 1, lo_hi[1])
-            sink.append(batch if held is None else batch.join(held, "order_id", "left_anti"))
-        finally:
-            batch.unpersist()
-
-    return (orders.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def live_buyer_sessions(messages: DataFrame, gap_minutes: int = 30, lateness: str = "1 day") -> DataFrame:
-    """Buyer sessions closed while the stream runs, for live views.
-
-    ``session_window`` over event time with a watermark: a session is emitted
-    (append mode) once the watermark passes its end, and its state is then
-    dropped, so state stays bounded by ``lateness``.  Orders later than
-    ``lateness`` behind the newest one seen are dropped; the complete result
-    over a whole stream is :func:`stream_buyer_sessions`.  Event time is
-    ``update_time`` read as UTC (watermarks need an instant column).
-    """
-    orders = (complete_order_stream(messages)
-              .withColumn("_event", wall_clock_to_instant("update_time"))
-              .withWatermark("_event", lateness))
-    sess = (orders.groupBy("user_mail", F.session_window("_event", f"{gap_minutes} minutes").alias("s"))
-            .agg(F.count(F.lit(1)).alias("orders")))
-    return sess.select("user_mail",
-                       instant_to_wall_clock(F.col("s.start")).alias("session_start"),
-                       instant_to_wall_clock(F.col("s.end")).alias("session_end"), "orders")
-
-
-def live_hourly_order_counts(messages: DataFrame, lateness: str = "6 hours") -> DataFrame:
-    """Hourly orders and amount per status, each hour emitted once it is closed.
-
-    Tumbling event-time windows with a watermark in append mode: an hour is
-    written when the watermark passes its end and its state is dropped, so
-    state holds only the hours still open.  Orders later than ``lateness``
-    are dropped; :func:`stream_hourly_order_counts` keeps every order instead.
-    """
-    orders = (complete_order_stream(messages)
-              .withColumn("_event", wall_clock_to_instant("update_time"))
-              .withWatermark("_event", lateness))
-    counts = (orders.groupBy(F.window("_event", "1 hour").alias("w"), "status")
-              .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
-    return counts.select(instant_to_wall_clock(F.col("w.start")).alias("window_start"), "status",
-                         "orders", "amount")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
 
@@ -29,9 +30,14 @@ def append_changes(batch: DataFrame, batch_id: int, path: str, partition_col: st
     writer.parquet(path)
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The latest appended row of each group (partial aggregate, then one shuffle by key)."""
-    log = spark.read.parquet(path)
+def current_rows(spark: SparkSession, path: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
+    """The latest appended row of each group (partial aggregate, then one shuffle by key).
+
+    ``schema`` is that of the changes; a table to which only empty batches were
+    appended cannot be read without it.
+    """
+    reader = spark.read if schema is None else spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())]))
+    log = reader.parquet(path)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -13,7 +13,7 @@ from ordermill.sources.jdbc import jdbc_bucketed_scan, jdbc_max_key, jdbc_query_
 from ordermill.sources.sinks import JdbcSink
 from ordermill.sources.topic import read_topic_stream
 from ordermill.sources.tables import read_table
-from ordermill.streaming.jobs import consume_orders_to_jdbc
+from ordermill.streaming.jobs import consume_orders
 from tests.oracle import assert_same, duck
 
 
@@ -65,16 +65,17 @@ def test_stream_to_jdbc_restart_no_duplicates(spark, root):
     run = new_run_folder(spark, "t-jdbc-stream")
     msgs = spark.read.parquet(f"{root}/order_messages.parquet")
     sink = JdbcSink(url=_derby(), table="order_ex", text_columns={"amount": "double"})
+    rejects = JdbcSink(url=sink.url, table="rejected_messages")
     topic = f"{run}/topic"
     for i in range(2):
         msgs.filter(F.pmod("offset", F.lit(2)) == i).coalesce(1).write.mode("append").parquet(topic)
-        q = consume_orders_to_jdbc(read_topic_stream(spark, capture_folder=topic, max_files_per_trigger=1),
-                                   sink, f"{run}/ck")
+        q = consume_orders(read_topic_stream(spark, capture_folder=topic, max_files_per_trigger=1), sink, rejects, f"{run}/ck")
         q.awaitTermination()
     got = sink.read(spark)
     assert got.select("order_id").distinct().count() == got.count()
     from ordermill.operators.messages import complete_orders
     assert got.count() == complete_orders(msgs).count()
+    assert rejects.read(spark).count() == msgs.count() - got.count()
 
 
 def test_bookmarked_load_from_jdbc_with_database_bound(spark, root):

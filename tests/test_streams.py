@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill import streaming
 from ordermill.session import new_run_folder
+from ordermill.sources.sinks import ParquetSink
 from ordermill.sources.topic import read_topic_stream
 from ordermill.streaming.jobs import consume_orders
 from tests.oracle import assert_same
@@ -49,7 +50,7 @@ def test_consume_restart_neither_loses_nor_repeats(spark, root):
     def consume():
         stream = read_topic_stream(spark, capture_folder=topic, capture_files="*.parquet",
                                    max_files_per_trigger=1)
-        consume_orders(stream, f"{run}/order", f"{run}/quarantine", f"{run}/ck")
+        consume_orders(stream, ParquetSink(f"{run}/order"), ParquetSink(f"{run}/quarantine"), f"{run}/ck").awaitTermination()
 
     consume()
     for i in (2, 3):
@@ -96,36 +97,6 @@ def test_topic_stream_reads_a_folder_table(spark, root):
     assert out.count() == streaming.stream_detail_to_parquet(spark, root).count() > 0
 
 
-def test_live_sessions_match_the_complete_ones(spark, root):
-    from ordermill.streaming.jobs import captured_topic, live_buyer_sessions
-    run = new_run_folder(spark, "t-live-sessions")
-    q = (live_buyer_sessions(captured_topic(spark, root), 30, "1 day").writeStream.format("parquet")
-         .option("path", f"{run}/live").option("checkpointLocation", f"{run}/ck")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    live = {tuple(r) for r in spark.read.parquet(f"{run}/live").collect()}
-    full = {tuple(r) for r in streaming.stream_buyer_sessions(spark, root).collect()}
-    # Sessions still open at the end of the stream are not emitted yet, and a
-    # late order can be dropped; everything emitted must be a true session or
-    # a part of one cut by a dropped late order.
-    assert live and len(live & full) >= 0.9 * len(live)
-
-
-def test_live_hourly_counts_agree_with_complete_ones(spark, root):
-    from ordermill.streaming.jobs import captured_topic, live_hourly_order_counts
-    run = new_run_folder(spark, "t-live-hourly")
-    q = (live_hourly_order_counts(captured_topic(spark, root), "100 days").writeStream.format("parquet")
-         .option("path", f"{run}/live").option("checkpointLocation", f"{run}/ck")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    live = {(r["window_start"], r["status"]): r["orders"] for r in spark.read.parquet(f"{run}/live").collect()}
-    full = {(r["window_start"], r["status"]): r["orders"]
-            for r in streaming.stream_hourly_order_counts(spark, root).collect()}
-    # With a lateness longer than the data's span nothing is dropped: every
-    # closed hour matches the complete result exactly.
-    assert live and all(full[k] == v for k, v in live.items())
-
-
 def test_order_upsert_restart_gives_same_table(spark, root):
     from ordermill.streaming.jobs import current_orders, upsert_orders
     run = new_run_folder(spark, "t-upsert-restart")
@@ -138,3 +109,29 @@ def test_order_upsert_restart_gives_same_table(spark, root):
         q.awaitTermination()
     got = sorted(map(repr, current_orders(spark, f"{run}/orders").collect()))
     assert got == sorted(map(repr, streaming.stream_order_upsert(spark, root).collect()))
+
+
+def test_same_offset_of_two_topics_is_two_orders_and_a_replay_adds_nothing(spark):
+    run = new_run_folder(spark, "t-two-topics")
+    # messages made up for this test; the offset is beyond 2^40
+    text = ('{"user_mail": "a@example.com", "status": "paid", "good_count": 1, "city": "Ulm", "amount": 12.5, '
+            '"create_time": "2022-05-01 10:00:00", "update_time": "2022-05-01 10:01:00"}')
+    rows = [(t, p, o, v) for t in ("x", "y") for p, o, v in ((0, 1 << 40, text), (1, 0, text), (1, 1, "no order"))]
+    msgs = spark.createDataFrame(rows, "topic string, partition int, offset bigint, v string").select(
+        F.lit(None).cast("binary").alias("key"), F.encode("v", "UTF-8").alias("value"), "topic", "partition", "offset",
+        F.lit("2022-05-01 10:02:00").cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
+    msgs.write.parquet(f"{run}/topic")
+    sinks = ParquetSink(f"{run}/order"), ParquetSink(f"{run}/quarantine")
+    for checkpoint in ("first", "again"):  # without its checkpoint, the stream starts over
+        consume_orders(read_topic_stream(spark, capture_folder=f"{run}/topic"), *sinks, f"{run}/{checkpoint}").awaitTermination()
+    orders, bad = (s.read(spark).collect() for s in sinks)
+    assert sorted((r.topic, r.partition, r.offset) for r in orders) == [("x", 0, 1 << 40), ("x", 1, 0), ("y", 0, 1 << 40), ("y", 1, 0)]
+    assert sorted((r.topic, r.partition, r.offset, r.reason) for r in bad) == [("x", 1, 1, "not_json"), ("y", 1, 1, "not_json")]
+    assert sorted(r.order_id for r in orders) == [1, 2, 4, 5]
+
+
+@pytest.mark.parametrize("query", [q for q, _ in CASES[1:]] + [streaming.topic_to_order_table], ids=lambda q: q.__name__)
+def test_streams_over_an_empty_topic(spark, root, query):
+    run = new_run_folder(spark, "t-empty-topic")
+    spark.read.parquet(f"{root}/order_messages.parquet").limit(0).write.parquet(f"{run}/order_messages.parquet")
+    assert query(spark, run).count() == 0
