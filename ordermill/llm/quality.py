@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrow_text import CLASSES, Words, buffer_of, mix, per_text, pieces
+from ordermill.llm.arrow_text import CLASSES, Words, buffer_of, mix, pieces
 from ordermill.llm.stored import stored
 
 WIDTH, SLOTS, MARKS, REACH = 32, 1 << 14, 4, 2
