@@ -143,3 +143,21 @@ def amount_band_counts(orders: DataFrame) -> DataFrame:
     bands = spark.createDataFrame([(b,) for b in AMOUNT_BANDS], "band string")
     return (bands.join(counts, "band", "left")
             .select("band", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+
+
+def buyer_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order and month of any order: buyers of the cohort, those who ordered, and their share.
+
+    Orders are reduced to one row per buyer and month first, so a buyer's window
+    holds a row per month at most.
+    """
+    months = (orders.filter(F.col("user_mail").isNotNull())
+              .select("user_mail", F.trunc("create_time", "month").alias("order_month")).distinct())
+    cohort = F.min("order_month").over(Window.partitionBy("user_mail"))
+    active = (months.withColumn("cohort_month", cohort).groupBy("cohort_month", "order_month")
+              .agg(F.count(F.lit(1)).alias("active_buyers")))
+    # every buyer of a cohort ordered in its own month
+    everyone = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_buyers"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_buyers", everyone)
+            .select("cohort_month", "order_month", "cohort_buyers", "active_buyers",
+                    (F.col("active_buyers") / F.col("cohort_buyers")).alias("retention")))

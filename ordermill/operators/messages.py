@@ -6,6 +6,9 @@ timestampType``.  ``(topic, partition, offset)`` identifies a message.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,3 +84,36 @@ def message_detail(orders: DataFrame) -> DataFrame:
     """Complete orders kept by the amount rule, with ``create_date``."""
     return orders.filter(meets_min_amount()).withColumn("create_date", F.to_date("create_time"))
 
+
+
+JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+
+def json_fields(text: str | None) -> list[dict[str, str]] | None:
+    """Name and JSON type of every top-level field; None unless ``text`` is exactly one JSON object.
+
+    Of a name given twice, the last value counts.
+    """
+    def refuse(token: str):
+        raise ValueError(f"{token} is not JSON")
+
+    try:
+        found = json.loads(text or "", parse_int=float, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(found, dict):
+        return None
+    # half a surrogate pair has no UTF-8 form
+    return [{"field": name.encode("utf-8", "replace").decode(), "json_type": JSON_TYPES[type(value)]} for name, value in found.items()]
+
+
+def field_inventory(messages: DataFrame, declared: list[str]) -> DataFrame:
+    """Every top-level field of the messages with its JSON types, how many messages have it, and when."""
+    @F.pandas_udf("array<struct<field: string, json_type: string>>")
+    def fields(texts: pd.Series) -> pd.Series:
+        return texts.map(json_fields)
+
+    return (messages.select("timestamp", F.inline(fields(value_text("value"))))
+            .groupBy("field", "json_type")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+            .withColumn("declared", F.col("field").isin(*declared)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import messages
 from ordermill.plans.sqltext import with_plain_amounts
+from ordermill.schemas import MESSAGE_ORDER_COLUMNS
 from ordermill.sources.tables import read_table
 
 # Message text and its reason for not being an order (NULL when complete).
@@ -109,3 +110,23 @@ FROM (SELECT *, CAST(trunc((epoch_us("timestamp") - epoch_us(update_time)) / 100
       FROM ({COMPLETE_ORDERS_SQL}))
 GROUP BY ALL
 """)
+
+
+def topic_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that messages really carry, with their JSON types, to notice what the declared schema hides."""
+    return messages.field_inventory(read_table(spark, root, "order_messages"), MESSAGE_ORDER_COLUMNS)
+
+
+TOPIC_FIELD_INVENTORY_SQL = """
+WITH objects AS (
+  SELECT "timestamp", CAST(value_text AS JSON) AS j
+  FROM (SELECT "timestamp", try(decode(value)) AS value_text FROM order_messages)
+  WHERE coalesce(json_valid(value_text), false) AND json_type(CASE WHEN json_valid(value_text) THEN value_text END) = 'OBJECT'),
+fields AS (SELECT "timestamp", j, unnest(json_keys(j)) AS field FROM objects)
+SELECT field,
+       CASE json_type(j, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       field IN ('user_mail', 'status', 'good_count', 'city', 'amount', 'create_time', 'update_time', 'creator_id') AS declared
+FROM fields GROUP BY ALL
+"""

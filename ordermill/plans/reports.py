@@ -209,3 +209,19 @@ SELECT order_id, user_mail,
 FROM ({LATEST_SHOP_ORDERS_SQL}) WHERE user_mail IS NOT NULL
 WINDOW w AS (PARTITION BY user_mail ORDER BY create_time, order_id)
 """)
+
+
+def buyer_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the buyers who first ordered in one month that order again in each later month."""
+    return analytics.buyer_retention(read_table(spark, root, "shop_orders"))
+
+
+BUYER_RETENTION_BY_MONTH_SQL = """
+WITH months AS (SELECT DISTINCT user_mail, CAST(date_trunc('month', create_time) AS DATE) AS order_month
+                FROM shop_orders WHERE user_mail IS NOT NULL),
+cohorts AS (SELECT user_mail, min(order_month) AS cohort_month FROM months GROUP BY user_mail),
+sizes AS (SELECT cohort_month, count(*) AS cohort_buyers FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, order_month, cohort_buyers, count(*) AS active_buyers, count(*) / cohort_buyers AS retention
+FROM months JOIN cohorts USING (user_mail) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, order_month, cohort_buyers
+"""

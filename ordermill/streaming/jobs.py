@@ -24,6 +24,7 @@ from ordermill.plans.sqltext import with_plain_amounts
 from ordermill.schemas import MESSAGE_ORDER_COLUMNS, MESSAGE_ORDER_SCHEMA, ORDER_SCHEMA
 from ordermill.session import new_run_folder
 from ordermill.sources.sinks import ParquetSink, Sink
+from ordermill.sources.tables import read_table
 from ordermill.sources.topic import read_table_stream, read_topic_stream, write_topic_stream
 from ordermill.streaming.upsert import current_rows, upsert_stream
 
@@ -209,6 +210,42 @@ SELECT date_trunc('hour', update_time) AS window_start, status, count(*) AS orde
 FROM ({COMPLETE_ORDERS_SQL}) GROUP BY ALL
 """)
 
+
+def late_orders_by_day(orders: DataFrame, publications: DataFrame) -> DataFrame:
+    """Per creation day: orders, and those that arrived after the day's summary was first published.
+
+    ``orders`` may be a stream.  The publication log has a row per day and
+    publication, and the state one row per day, whatever the number of orders.
+    """
+    first = publications.groupBy("create_date").agg(F.min("published_at").alias("first_published_at"))
+    after = F.unix_micros("timestamp") - F.unix_micros("first_published_at")
+    late = F.coalesce(after > 0, F.lit(False))
+    return (orders.join(first, "create_date", "left").groupBy("create_date")
+            .agg(F.min("first_published_at").alias("first_published_at"), F.count(F.lit(1)).alias("orders"),
+                 F.count_if(late).alias("late_orders"), F.sum(F.when(late, F.col("amount")).otherwise(0.0)).alias("late_amount"),
+                 F.floor(F.max(F.when(late, after)) / 1_000_000).alias("max_late_seconds")))
+
+
+def stream_late_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many orders of each day reached the topic after the day's summary was out."""
+    run = new_run_folder(spark, "stream-late-orders")
+    detail = message_detail(complete_order_stream(captured_topic(spark, root)))
+    changes = late_orders_by_day(detail, read_table(spark, root, "summary_publications"))
+    _await(upsert_stream(changes, f"{run}/days", f"{run}/checkpoint"))
+    return current_rows(spark, f"{run}/days", ["create_date"], changes.schema)
+
+
+STREAM_LATE_ORDER_AUDIT_SQL = with_plain_amounts(f"""
+WITH first AS (SELECT create_date, min(published_at) AS first_published_at FROM summary_publications GROUP BY create_date),
+o AS (SELECT CAST(create_time AS DATE) AS create_date, amount, epoch_us("timestamp") AS arrived
+      FROM ({COMPLETE_ORDERS_SQL}) WHERE amount >= 10)
+SELECT create_date, first_published_at, count(*) AS orders,
+       count(*) FILTER (WHERE arrived > epoch_us(first_published_at)) AS late_orders,
+       coalesce(sum(amount) FILTER (WHERE arrived > epoch_us(first_published_at)), 0) AS late_amount,
+       max((arrived - epoch_us(first_published_at)) // 1000000) FILTER (WHERE arrived > epoch_us(first_published_at)) AS max_late_seconds
+FROM o LEFT JOIN first USING (create_date) GROUP BY create_date, first_published_at
+""")
+
 ORDER_KEY = ["user_mail", "creator_id"]
 ORDER_FIELDS = ["status", "good_count", "city", "amount", "create_time", "update_time"]
 # Which message of an order wins: latest update, then later arrival, higher partition, higher offset.

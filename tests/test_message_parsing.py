@@ -3,6 +3,7 @@
 import datetime as dt
 
 from ordermill.functions.messages import parse_order_messages
+from ordermill.operators.messages import field_inventory
 from ordermill.schemas import MESSAGE_SCHEMA
 
 GOOD = ('{"user_mail": "a@b.test", "status": "paid", "good_count": 3, "city": "X", "amount": 19.99, '
@@ -65,3 +66,14 @@ def test_reasons(spark):
     assert rows[1]["city"] == "西安" and rows[2]["city"] == "西安"
     assert rows[3]["creator_id"] is None and rows[5]["amount"] == 20.0
     assert all(r["user_mail"] is None for r in rows[8:])
+
+
+def test_field_inventory(spark):
+    # Made-up messages for the test.
+    texts = ['{"city": 1, "city": "X", "n\\u0061me": null}', ' {"City": [1], "city": "Y", "name": {"city": 2}}\n', '{"big": ' + "9" * 5000 + ', "": true}',
+             '{"half": "\\ud800", "\\ud800": 1}', '{"city": NaN}', '{"city": 1} {}', '["city"]', "{}", "", "[" * 100_000]
+    out = field_inventory(_msgs(spark, [t.encode() for t in texts] + [None, b'{"\xff": 1}']), ["city"]).collect()
+    assert {(r.field, r.json_type): (r.messages, r.declared) for r in out} == {
+        ("city", "string"): (2, True), ("City", "array"): (1, False), ("name", "null"): (1, False), ("name", "object"): (1, False),
+        ("big", "number"): (1, False), ("", "boolean"): (1, False), ("half", "string"): (1, False), ("?", "number"): (1, False)}
+    assert len(out) == 8

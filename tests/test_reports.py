@@ -20,6 +20,7 @@ CASES = [
     (reports.order_latest_version, reports.ORDER_LATEST_VERSION_SQL),
     (reports.duplicate_order_ids, reports.DUPLICATE_ORDER_IDS_SQL),
     (reports.buyer_order_sequence, reports.BUYER_ORDER_SEQUENCE_SQL),
+    (reports.buyer_retention_by_month, reports.BUYER_RETENTION_BY_MONTH_SQL),
 ]
 
 

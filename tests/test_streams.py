@@ -17,6 +17,7 @@ CASES = [
     (streaming.stream_hourly_order_counts, streaming.STREAM_HOURLY_ORDER_COUNTS_SQL),
     (streaming.stream_order_upsert, streaming.STREAM_ORDER_UPSERT_SQL),
     (streaming.stream_buyer_sessions, streaming.STREAM_BUYER_SESSIONS_SQL),
+    (streaming.stream_late_order_audit, streaming.STREAM_LATE_ORDER_AUDIT_SQL),
 ]
 
 
@@ -134,4 +135,5 @@ def test_same_offset_of_two_topics_is_two_orders_and_a_replay_adds_nothing(spark
 def test_streams_over_an_empty_topic(spark, root, query):
     run = new_run_folder(spark, "t-empty-topic")
     spark.read.parquet(f"{root}/order_messages.parquet").limit(0).write.parquet(f"{run}/order_messages.parquet")
+    spark.read.parquet(f"{root}/summary_publications.parquet").write.parquet(f"{run}/summary_publications.parquet")
     assert query(spark, run).count() == 0
