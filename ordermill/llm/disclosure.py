@@ -64,34 +64,32 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _neighbours(text: str, start: int, end: int) -> Iterator[tuple[str, str]]:
-    """Words near a span, lower-cased, each with the two words around it."""
+def _neighbours(text: str, start: int, end: int) -> list[str]:
+    """Words near a span, lower-cased."""
     before = [m.group().lower() for m in _WORD.finditer(text, max(0, start - NEAR_CHARS), start)][-NEAR_WORDS:]
-    behind = [m.group().lower() for m in _WORD.finditer(text, end, end + NEAR_CHARS)][:NEAR_WORDS]
-    for words in (before, behind):
-        for i, word in enumerate(words):
-            yield word, " ".join(words[max(0, i - 1):i + 2])
+    return before + [m.group().lower() for m in _WORD.finditer(text, end, end + NEAR_CHARS)][:NEAR_WORDS]
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """Per document its entities as text, and the words near them."""
+    """Per document its ``content``, its entities, and each word near one of them once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             texts = batch.column("text")
             maybe = pc.fill_null(pc.match_substring_regex(texts, "@|[0-9][^a-zA-Z]*[0-9]"), False).to_numpy(zero_copy_only=False)
-            spans, counts, near = [""] * len(texts), np.zeros((4, len(texts)), np.int64), [[] for _ in range(len(texts))]
+            spans, counts, near = [""] * len(texts), np.zeros((4, len(texts)), np.int64), [{} for _ in range(len(texts))]
             for d in np.flatnonzero(maybe).tolist():
                 text = texts[d].as_py()
                 found = base_spans(text)
                 spans[d] = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in found)
                 for a, k, b in found:
                     counts[k, d] += 1
-                    near[d] += [{"word": w, "entity": text[a:b], "context": c} for w, c in _neighbours(text, a, b)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, counts), pa.array(spans, pa.string()), pa.array(near, near_type)], names=names)
+                    near[d].update(dict.fromkeys((w, text[a:b]) for w in _neighbours(text, a, b)))
+            pairs = pa.array([[{"word": w, "entity": e} for w, e in found] for found in near], near_type)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), *map(pa.array, counts), pa.array(spans, pa.string()), pairs], names=names)
 
-    near_type = pa.list_(pa.struct([("word", pa.string()), ("entity", pa.string()), ("context", pa.string())]))
-    names = ["doc_id", *(f"n_{k}" for k in KINDS), "spans", "near"]
-    return docs.mapInArrow(run, f"doc_id long, {', '.join(f'n_{k} long' for k in KINDS)}, spans string, near array<struct<word: string, entity: string, context: string>>")
+    near_type = pa.list_(pa.struct([("word", pa.string()), ("entity", pa.string())]))
+    names = ["doc_id", "content", *(f"n_{k}" for k in KINDS), "spans", "near"]
+    return docs.mapInArrow(run, f"doc_id long, content long, {', '.join(f'n_{k} long' for k in KINDS)}, spans string, near array<struct<word: string, entity: string>>")
 
 
 def _filter_of(words: DataFrame) -> np.ndarray:
@@ -109,36 +107,69 @@ def _key(words: pa.Array) -> np.ndarray:
     return Words(*buffer_of(words)).hash.view(np.int64)
 
 
-def _known_words(docs: DataFrame, wanted: np.ndarray, places: bool) -> DataFrame:
-    """Occurrences in all texts of the words that the filter lets through: counts, or with ``places`` doc_id and position."""
+def _known_words(batch: pa.RecordBatch, wanted: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the texts, which of them the filter lets through, the text that each of those is in, and the offsets of the texts."""
+    data, offsets = buffer_of(pc.utf8_lower(batch.column("text")))
+    words = Words(data, offsets)
+    held = np.flatnonzero(wanted[words.hash.view(np.int64) % FILTER_BITS])
+    return words, held, np.searchsorted(words.first, held, side="right") - 1, offsets
+
+
+def _distinct_texts(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """Each text once.  Only texts that the filter ``repeated`` lets through, by ``content``, are shuffled to find their copies."""
+    def those(copied: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(repeated[batch.column("content").to_numpy() % FILTER_BITS] == copied))
+
+        return docs.select("content", "text").mapInArrow(run, "content long, text string")
+
+    return those(False).union(those(True).dropDuplicates(["content"]))
+
+
+def _text_counts(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """``key`` and ``n``, the number of texts that hold the word, for words that the filter lets through."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            words, held, text, _ = _known_words(batch, wanted)
+            keys = words.hash.view(np.int64)[held]
+            order = np.lexsort((text, keys))
+            keys, text = keys[order], text[order]
+            new = np.ones(len(keys), bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
+            keys, n = np.unique(keys[new], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+
+    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _places(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """doc_id and position of every occurrence of the words that the filter lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            data, offsets = buffer_of(pc.utf8_lower(batch.column("text")))
-            words = Words(data, offsets)
-            keys = words.hash.view(np.int64)
-            held = np.flatnonzero(wanted[keys % FILTER_BITS])
-            if not places:
-                keys, n = np.unique(keys[held], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
-            elif len(held):
-                text = np.searchsorted(words.first, held, side="right") - 1
+            words, held, text, offsets = _known_words(batch, wanted)
+            if len(held):
                 # code points start at bytes other than 10xxxxxx
-                points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
                 base = points[offsets[text]]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(keys[held]), pa.array(points[words.start[held]] - base),
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(words.hash.view(np.int64)[held]), pa.array(points[words.start[held]] - base),
                                                   pa.array(points[words.end[held]] - base)], names=["doc_id", "key", "start", "end"])
 
-    return docs.mapInArrow(run, "doc_id long, key long, start long, end long" if places else "key long, n long")
+    return docs.mapInArrow(run, "doc_id long, key long, start long, end long")
 
 
-def revealing_words(docs: DataFrame, near: DataFrame, certainty: float, contexts: int) -> DataFrame:
+def revealing_words(docs: DataFrame, scanned: DataFrame, certainty: float, contexts: int) -> DataFrame:
     """Words that name an entity with at least ``certainty``: word, ``key``, ``sure`` and ``bits``.
 
-    ``near`` has word, entity and context.  A pair counts once per context, so
-    copies of a text prove nothing, and needs ``contexts`` of them.  ``bits`` is
-    the information the word gives about the entity.
+    ``docs`` has text and ``content``, a hash of it; ``scanned`` has content and
+    ``near``, pairs of word and entity.  Everything is counted in distinct texts:
+    copies of a text prove nothing, and a phrase in many texts counts for each.
+    The certainty is the share of the word's texts in which it stands near the
+    entity; a pair needs ``contexts`` such texts.  ``bits`` is the information
+    the word gives about the entity.
     """
-    pairs = near.distinct().groupBy("word", "entity").agg(F.count("*").alias("together")).filter(F.col("together") >= contexts)
+    near = scanned.select("content", F.inline("near")).distinct()
+    pairs = near.groupBy("word", "entity").agg(F.count("*").alias("together")).filter(F.col("together") >= contexts)
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,9 +178,10 @@ def revealing_words(docs: DataFrame, near: DataFrame, certainty: float, contexts
     pairs = stored(pairs.select("word", "entity", "together").mapInArrow(key, "word string, entity string, together long, key long"), "pairs")
     if pairs.isEmpty():
         return pairs.select("word", "key", F.lit(0.0).alias("sure"), F.lit(0.0).alias("bits"))
-    totals = _known_words(docs, _filter_of(pairs), places=False).groupBy("key").agg(F.sum("n").alias("n"))
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
-    everything = near.select("entity", "context").distinct().count()
+    repeated = scanned.groupBy(F.col("content").alias("key")).count().filter("count > 1")
+    totals = _text_counts(_distinct_texts(docs, _filter_of(repeated)), _filter_of(pairs))
+    entities = near.select("entity", "content").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
+    everything = scanned.select("content").distinct().count()
     sure = F.least(F.col("together") / F.col("n"), F.lit(1.0))
     return (pairs.join(totals, "key").join(entities, "entity").withColumn("sure", sure).filter(F.col("sure") >= certainty)
             .groupBy("word", "key").agg(F.max("sure").alias("sure"), F.max(F.log2(F.col("sure") * everything / F.col("seen"))).alias("bits")))
@@ -165,13 +197,13 @@ def personal_data(docs: DataFrame, certainty: float = 0.5, contexts: int = 3) ->
     text; other columns are ignored.  Rows that share a doc_id share its terms.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.withColumn("content", F.xxhash64(F.coalesce("text", F.lit(""))))
     scanned = stored(_scan(docs), "entities")
-    near = scanned.select(F.inline("near"))
-    words = stored(revealing_words(docs, near, certainty, contexts), "revealing")
-    base = scanned.drop("near").withColumn("base_sha256", F.sha2(F.col("spans").cast("binary"), 256))
+    words = stored(revealing_words(docs, scanned, certainty, contexts), "revealing")
+    base = scanned.drop("near", "content").withColumn("base_sha256", F.sha2(F.col("spans").cast("binary"), 256))
     if words.isEmpty():
         return base.select("doc_id", *(f"n_{k}" for k in KINDS), F.lit(0).cast("long").alias("n_term"), "base_sha256", "spans")
-    places = _known_words(docs, _filter_of(words), places=True).join(words.select("key").distinct(), "key")
+    places = _places(docs, _filter_of(words)).join(words.select("key").distinct(), "key")
     terms = places.distinct().groupBy("doc_id").agg(F.count("*").alias("n_term"), F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).alias("terms"))
     order = F.transform(F.filter(F.split("spans", ","), lambda s: s != ""), lambda s: F.struct(
         F.split(s, ":")[1].cast("long").alias("start"), (F.array_position(F.array(*map(F.lit, KINDS)), F.split(s, ":")[0]) - 1).cast("int").alias("kind"), F.split(s, ":")[2].cast("long").alias("end")))

@@ -65,5 +65,32 @@ def test_words_that_name_an_entity_are_found(spark):
             assert "zorblatt" not in clean and "firm" not in clean and "<email>" in clean
 
 
+def terms_of(spark, texts):
+    """The terms found in each text."""
+    got = personal_data(frame(spark, list(enumerate(texts)))).collect()
+    return {r.doc_id: {texts[r.doc_id][int(a):int(b)] for k, a, b in (s.split(":") for s in r.spans.split(",") if s) if k == "term"} for r in got}
+
+
+def test_copies_of_a_text_hide_no_name(spark):
+    rng = random.Random(2)
+    texts = [" ".join([*sentence(rng, 20), "zorblatt", "zo@firm.example", *sentence(rng, 20)]) for _ in range(6)]
+    found = terms_of(spark, texts + texts[:1] * 7)
+    assert len(found) == 13 and all("zorblatt" in terms for terms in found.values())
+
+
+def test_copies_of_a_text_prove_nothing(spark):
+    rng = random.Random(3)
+    texts = [" ".join([*sentence(rng, 20), "zorblatt", "zo@firm.example", *sentence(rng, 20)]) for _ in range(2)]
+    assert not any(terms_of(spark, texts * 5).values())
+
+
+def test_a_signature_under_many_texts_counts_for_each(spark):
+    rng = random.Random(4)
+    letters = [" ".join([*sentence(rng, 40), "regards zorblatt zo@firm.example"]) for _ in range(30)]
+    others = [" ".join([*sentence(rng, 40), "regards"]) for _ in range(40)]
+    found = terms_of(spark, letters + others)
+    assert all(("zorblatt" in terms) == (d < 30) and "regards" not in terms for d, terms in found.items())
+
+
 def test_no_documents(spark):
     assert personal_data(frame(spark, [])).collect() == []
