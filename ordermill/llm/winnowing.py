@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrow_text import _BYTE_VALUES, buffer_of, pieces, powers
 
-GRAM, WINDOW = 32, 96
+GRAM, WINDOW = 12, 12
 
 
 def winnow(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,8 +63,18 @@ def winnow(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fingerprint_text(hashes: np.ndarray, places: np.ndarray) -> str:
-    """Hashes and positions as base64 of little-endian 32-bit integers, in pairs."""
-    return base64.b64encode(np.stack([hashes, places], axis=1).astype("<u4").tobytes()).decode()
+    """Base64 of all hashes as little-endian 32-bit integers, then one byte for each: how far it is behind the one before.
+
+    Kept hashes are never more than ``WINDOW`` apart, so a byte holds the distance.
+    """
+    return base64.b64encode(hashes.astype("<u4").tobytes() + np.diff(places, prepend=0).astype(np.uint8).tobytes()).decode()
+
+
+def read_fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and byte positions of a fingerprint."""
+    data = base64.b64decode(text)
+    n = len(data) // 5
+    return np.frombuffer(data, "<u4", n), np.cumsum(np.frombuffer(data, np.uint8, offset=4 * n), dtype=np.int64)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

@@ -3,7 +3,7 @@ import random
 
 import pyarrow as pa
 
-from ordermill.llm.winnowing import GRAM, WINDOW, edited_fingerprints, winnow
+from ordermill.llm.winnowing import GRAM, WINDOW, edited_fingerprints, fingerprint_text, read_fingerprint, winnow
 from tests.llm.helpers import frame
 
 
@@ -39,6 +39,27 @@ def test_shared_passages_share_a_hash():
     assert set(hashes[:first[1]].tolist()) & set(hashes[first[1]:].tolist())
 
 
+def test_a_copied_sentence_is_seen():
+    sentence = "The ferry leaves at nine."
+    sides = [f"We were told: {sentence} So we went to bed early and slept well.", f"{sentence} Nobody had bought a ticket, as it turned out on the pier."]
+    hashes, _, first = winnow(pa.array(sides, pa.large_string()))
+    assert set(hashes[:first[1]].tolist()) & set(hashes[first[1]:].tolist())
+
+
+def test_short_texts_survive_an_edit(spark):
+    rng = random.Random(5)
+    rows = [(i, "".join(rng.choices("abcdefghij klmnop", k=n))) for i, n in enumerate(range(32, 127))]
+    got = edited_fingerprints(frame(spark, rows)).collect()
+    assert len(got) == len(rows) and all(r.near_edited > 0 for r in got)
+
+
+def test_fingerprints_can_be_read():
+    hashes, places, first = winnow(pa.array(texts(), pa.large_string()))
+    for a, b in zip(first[:-1], first[1:]):
+        read = read_fingerprint(fingerprint_text(hashes[a:b], places[a:b]))
+        assert [x.tolist() for x in read] == [hashes[a:b].tolist(), places[a:b].tolist()]
+
+
 def test_edits(spark):
     rows = [(i * 2, t) for i, t in enumerate(texts())] + [(100, None), (101, "same " * 100), (102, "same " * 100), (103, "long text " * 100_000)]
     got = {r.doc_id: r for r in edited_fingerprints(frame(spark, rows[::-1])).collect()}
