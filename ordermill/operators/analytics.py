@@ -43,16 +43,20 @@ def top_cities_by_day(detail: DataFrame, k: int = 5) -> DataFrame:
     """Cities ranked by revenue within each day; ties share a rank, all kept.
 
     Revenue is summed as an exact decimal so equal revenues tie whatever the
-    order rows arrive in, then reported as a double.
+    order rows arrive in, then reported as a double.  A city whose amounts don't
+    fit that decimal, infinite ones included, is summed and ranked as a double.
     """
-    exact = F.when(~is_nan("amount"), F.col("amount").try_cast("decimal(38,10)"))
+    amount = _usable_amount()
+    fits = F.coalesce(F.sum(F.abs(amount)), F.lit(0.0)) < 1e28
+    exact = F.coalesce(F.try_sum(amount.try_cast("decimal(38,10)")), F.lit(0).cast("decimal(38,10)"))
     revenue = (detail.filter(F.col("city").isNotNull())
                .groupBy("create_date", "city")
-               .agg(F.coalesce(F.sum(exact), F.lit(0).cast("decimal(38,10)")).alias("_exact")))
-    rank = F.rank().over(Window.partitionBy("create_date").orderBy(F.col("_exact").desc()))
+               .agg(F.when(fits, exact).alias("_exact"), F.sum(amount).alias("_sum"))
+               .withColumn("revenue", F.coalesce(F.col("_exact").cast("double"), "_sum")))
+    rank = F.rank().over(Window.partitionBy("create_date").orderBy(F.col("revenue").desc(), F.col("_exact").desc_nulls_last()))
     return (revenue.withColumn("rank", rank.cast("int"))
             .filter(F.col("rank") <= k)
-            .select("create_date", "city", F.col("_exact").cast("double").alias("revenue"), "rank"))
+            .select("create_date", "city", "revenue", "rank"))
 
 
 def buyer_daily_activity(detail: DataFrame) -> DataFrame:

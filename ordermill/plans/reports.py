@@ -56,11 +56,16 @@ def top_cities_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 TOP_CITIES_BY_DAY_SQL = with_plain_amounts("""
-SELECT create_date, city, CAST(revenue AS DOUBLE) AS revenue, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT create_date, city, revenue, rank() OVER (PARTITION BY create_date ORDER BY revenue DESC) AS rank
-  FROM (SELECT create_date, city,
-               coalesce(sum(CAST(CASE WHEN NOT isnan(amount) THEN amount END AS DECIMAL(38, 10))), 0) AS revenue
-        FROM detail_target WHERE city IS NOT NULL GROUP BY ALL))
+SELECT create_date, city, revenue, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT create_date, city, coalesce(CAST(exact AS DOUBLE), total) AS revenue,
+         rank() OVER (PARTITION BY create_date ORDER BY coalesce(CAST(exact AS DOUBLE), total) DESC, exact DESC NULLS LAST) AS rank
+  FROM (SELECT create_date, city, sum(amount) AS total,
+               CASE WHEN coalesce(max(size), 0) < 1e28
+                    THEN coalesce(sum(CAST(CASE WHEN size < 1e28 THEN amount END AS DECIMAL(38, 10))), 0) END AS exact
+        FROM (SELECT create_date, city, CASE WHEN NOT isnan(amount) THEN amount END AS amount,
+                     sum(CASE WHEN NOT isnan(amount) THEN abs(amount) END) OVER (PARTITION BY create_date, city) AS size
+              FROM detail_target WHERE city IS NOT NULL)
+        GROUP BY create_date, city))
 WHERE rank <= 5
 """)
 

@@ -5,7 +5,9 @@ import datetime as dt
 from ordermill.operators.analytics import top_cities_by_day
 from ordermill.operators.runlog import committed_positions, pending_ranges
 from ordermill.operators.versions import latest_version
+from ordermill.plans.reports import TOP_CITIES_BY_DAY_SQL
 from ordermill.schemas import DETAIL_SCHEMA, ORDER_SCHEMA, RUN_LOG_SCHEMA
+from tests.oracle import assert_same, duck
 
 T = dt.datetime(2022, 3, 12, 8)
 D = dt.date(2022, 3, 12)
@@ -34,6 +36,19 @@ def test_top_cities_keep_ties_at_fifth(spark):
     assert out == {"c1": 1, "c2": 2, "c3": 3, "c4": 4, "c5": 5, "c6": 5, "c7": 5}
 
 
+def test_top_cities_count_amounts_of_any_size(spark, tmp_path):
+    # Made-up amounts: some are infinite or too large for a decimal, and two of c3 only as a sum.
+    amounts = {"c1": [float("inf"), 5.0], "c2": [1e30, 7.0], "c3": [9e27, 9e27], "c4": [0.1, 0.2], "c5": [0.3], "c6": [float("nan")], "c7": [-1e30]}
+    rows = [(i, "m", "paid", 1, city, v, T, T, D) for i, (city, v) in enumerate((c, v) for c, vs in amounts.items() for v in vs)]
+    got = top_cities_by_day(spark.createDataFrame(rows, DETAIL_SCHEMA))
+    assert {r["city"]: (r["revenue"], r["rank"]) for r in got.collect()} == {
+        "c1": (float("inf"), 1), "c2": (1e30, 2), "c3": (1.8e28, 3), "c4": (0.3, 4), "c5": (0.3, 4)}
+    con, table = duck(str(tmp_path)), spark.createDataFrame(rows, DETAIL_SCHEMA).toArrow()
+    con.register("given", table)
+    con.execute("CREATE TABLE detail_target AS SELECT * FROM given")
+    assert_same(got, con, TOP_CITIES_BY_DAY_SQL)
+
+
 def test_positions_and_pending_ranges(spark):
     # Made-up run log: job a has a failed run above its position, job b never committed.
     f = dt.datetime(2022, 3, 12, 9)
