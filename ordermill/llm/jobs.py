@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import decontaminate, disclosure, jaccard_join, language, mixing, quality, token_files, url_filter, winnowing
+from ordermill.llm import decontaminate, disclosure, jaccard_join, language, mixing, quality, simhash, token_files, url_filter, winnowing
 from ordermill.sources.tables import read_table
 
 #: Verdict, host with its subdomains, and start of the path.
@@ -73,3 +73,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, as spans."""
     return disclosure.personal_data(read_table(spark, folder, "documents"))
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the smallest document that near-equal fingerprints lead to."""
+    return simhash.simhash_components(read_table(spark, folder, "documents"))
