@@ -12,6 +12,7 @@ Every module is one operator on DataFrames of documents, pages or messages:
     winnowing       fingerprints that keep matching after edits
     mixing          copies of documents so that sources reach target weights
     disclosure      personal data, and words that give it away
+    collocations    phrases whose words belong together
     ball_search     the documents that share the most with query texts
     simhash         near copies by fingerprints that differ in a few bits
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import ball_search, decontaminate, disclosure, jaccard_join, language, mixing, quality, simhash, token_files, url_filter, winnowing
+from ordermill.llm import ball_search, collocations, decontaminate, disclosure, jaccard_join, language, mixing, quality, simhash, token_files, url_filter, winnowing
 from ordermill.sources.tables import read_table
 
 #: Verdict, host with its subdomains, and start of the path.
@@ -83,3 +83,8 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty documents that share the most with each benchmark item, best first."""
     return ball_search.ranked(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand strongest collocations of every language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
