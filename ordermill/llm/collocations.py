@@ -135,7 +135,8 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, inside: int
     ``docs`` needs text and lang; other columns are ignored.  A null text has no
     words, a null lang counts as ``und``, and repeated rows count each time.
     """
-    sums = phrase_counts(docs).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # the shards have counted already: another partial sum before the shuffle would find next to nothing to add up
+    sums = phrase_counts(docs).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     often = stored(sums.filter((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
     words = F.split("phrase", " ")
     phrases = often.filter(F.size(words) > 1).select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
