@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrow_text import pieces
 from ordermill.llm.stored import stored
 
-#: Words of one shard.  Its arrays take about a hundred times as many bytes.
-SHARD = 1 << 20
+#: Words of one shard; its arrays take about 60 bytes a word.  Larger shards find more repeats before the shuffle.
+SHARD = 1 << 22
 #: A byte that no UTF-8 text holds marks the gap between two pieces of text.
 GAP = b"\xff"
 _BYTES = bytes(255 if c in b".,;:!?\n\v\f\r" else ord(chr(c).lower()) if c < 128 else c for c in range(256))
@@ -51,13 +51,13 @@ class PhraseIndex:
     """
 
     def __init__(self, text: np.ndarray):
-        text = np.concatenate([[0], text, [0]]).astype(np.int64)
+        text = np.concatenate([[0], text, [0]], dtype=np.int64)
         self.forwards, self.backwards = self._transform(text), self._transform(text[::-1])
         self.counts = np.bincount(text)
 
     @staticmethod
     def _transform(text: np.ndarray) -> np.ndarray:
-        return np.roll(text, 1)[np.argsort(text << 32 | np.roll(text, -1), kind="stable")]
+        return np.roll(text, 1).astype(np.int32)[np.argsort(text << 32 | np.roll(text, -1), kind="stable")]
 
     @staticmethod
     def extend(transform: np.ndarray, start: np.ndarray, n: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -87,9 +87,10 @@ class PhraseIndex:
 
 
 def phrase_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all phrases up to three words, one row per shard that holds them.
+    """``key`` and ``n`` of all phrases up to three words, one row per shard that holds them.
 
-    The empty phrase counts all words.
+    The key is the phrase, a tab and the language, which makes small rows for the
+    shuffle.  The empty phrase counts all words.
     """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, texts, held = numbering(), defaultdict(list), 0
@@ -99,12 +100,12 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
             for lang, parts in texts.items():
                 index = PhraseIndex(np.concatenate(parts))
                 total = int(index.counts[1:].sum())
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([""]), pa.array([total])], names=["lang", "phrase", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([f"\t{lang}"]), pa.array([total])], names=["key", "n"])
                 for words, n in index.phrases():
                     for lo in range(0, len(n), 1 << 17):
                         columns = [names.take(pa.array(w[lo:lo + (1 << 17)])) for w in words]
-                        phrase = pc.binary_join_element_wise(*columns, " ")
-                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrase)), phrase, pa.array(n[lo:lo + (1 << 17)])], names=["lang", "phrase", "n"])
+                        keys = pc.binary_join_element_wise(pc.binary_join_element_wise(*columns, " "), lang, "\t")
+                        yield pa.RecordBatch.from_arrays([keys, pa.array(n[lo:lo + (1 << 17)])], names=["key", "n"])
 
         for batch in pieces(batches, "text"):
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -117,7 +118,7 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
         yield from flush()
 
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(tally, "lang string, phrase string, n long")
+    return rows.mapInArrow(tally, "key string, n long")
 
 
 def collocations(docs: DataFrame, least: int = 10, top: int = 2000, inside: int = 50) -> DataFrame:
@@ -136,8 +137,10 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, inside: int
     words, a null lang counts as ``und``, and repeated rows count each time.
     """
     # the shards have counted already: another partial sum before the shuffle would find next to nothing to add up
-    sums = phrase_counts(docs).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    often = stored(sums.filter((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
+    sums = phrase_counts(docs).repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    phrase = F.substring_index("key", "\t", 1)
+    often = stored(sums.filter((F.col("n") >= least) | F.col("key").startswith("\t"))
+                   .select(F.expr("substring(key, locate('\t', key) + 1)").alias("lang"), phrase.alias("phrase"), "n"), "phrases")
     words = F.split("phrase", " ")
     phrases = often.filter(F.size(words) > 1).select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
 
