@@ -59,7 +59,10 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
     ``good_count`` in the range of INT, a numeric ``amount`` and ``create_time``/``update_time`` as
     ``yyyy-MM-dd HH:mm:ss`` text, none NULL; ``creator_id`` is an integer or
     NULL.  Extra fields are ignored.  Parsed fields are NULL unless complete.
+    If an object gives a name twice, the last value counts; for that, the session
+    setting ``spark.sql.variant.allowDuplicateKeys`` is switched on.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = value_text(value)
     # The parser ignores what follows a complete value.  Inside an array, and
     # followed by the text's own checksum, a value with anything after it fails.

@@ -77,3 +77,13 @@ def test_field_inventory(spark):
         ("city", "string"): (2, True), ("City", "array"): (1, False), ("name", "null"): (1, False), ("name", "object"): (1, False),
         ("big", "number"): (1, False), ("", "boolean"): (1, False), ("half", "string"): (1, False), ("?", "number"): (1, False)}
     assert len(out) == 8
+
+
+def test_last_of_repeated_names_counts(spark):
+    # Made-up messages that give a name twice: an extra one, a declared one, and one inside a nested object.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    texts = [GOOD[:-1] + ', "note": 1, "note": "x"}', GOOD[:-1] + ', "city": "Last"}', GOOD[:-1] + ', "more": {"a": 1, "a": 2}}',
+             GOOD[:-1] + ', "amount": "19.99"}', GOOD.replace('"amount": 19.99', '"amount": "text", "amount": 20')]
+    reasons, rows = _reasons(spark, texts)
+    assert reasons == [None, None, None, "incomplete", None]
+    assert [r.city for r in rows] == ["X", "Last", "X", None, "X"] and rows[4].amount == 20.0
