@@ -114,7 +114,8 @@ def day_window_backfill(source: DataFrame, sink: Sink, start=BACKFILL_START,
     """
     rows = extract.day_windows(source, start, as_of, step).drop("window_start", "window_end")
     lo, hi = extract._as_datetime(start), extract.midnight(as_of)
-    in_range = (F.col("create_time") >= ntz(lo)) & (F.col("create_time") < ntz(hi))
+    # the dates let a sink that is split by day skip the folders of other days
+    in_range = (F.col("create_time") >= ntz(lo)) & (F.col("create_time") < ntz(hi)) & F.col("create_date").between(lo.date(), hi.date())
     detail = to_detail(rows)
     added = sink.append_missing(detail, in_range)
     if audit_sink is not None:
@@ -159,43 +160,60 @@ def resume_load(source: DataFrame, target: LayeredTable, key: str = "order_id",
 
 
 def run_detail_job(spark: SparkSession, source: DataFrame, strategy: str, sinks: Sequence,
-                   log: RunLog | None = None, job: str = "detail", **params):
+                   log: RunLog | None = None, job: str = "detail", fail_after: str | None = None, **params):
     """Run one detail load by strategy name.
 
     ``bookmark``: rows past the job's committed position (``log`` required, ``hi_key`` optional);
     ``since_midnight``: rows created since midnight of ``as_of``;
     ``day_window``: days from ``start`` to midnight of ``as_of``;
     ``id_chunk``: id chunks from ``start`` by ``step`` (``stop_at_gap`` optional);
-    ``resume``: rows above the first sink's highest key (``inclusive`` optional).
+    ``resume``: rows above the highest key of the sink that is furthest behind (``inclusive`` optional).
+
+    Every sink gets the rows it lacks in the loaded range, so a run after one
+    that failed between two sinks, and any further run, leaves each row in all
+    sinks as often as the source has it.  ``fail_after`` names a sink after
+    which the run fails on purpose, to exercise that.
     """
     if strategy == "bookmark":
         return bookmarked_load(spark, source, sinks, log, job, params.get("source_name", "source"),
-                               params.get("key", "order_id"), hi_key=params.get("hi_key"))
+                               params.get("key", "order_id"), fail_after=fail_after, hi_key=params.get("hi_key"))
+    key = params.get("key", "order_id")
     if strategy == "since_midnight":
-        rows = to_detail(extract.since_midnight(source, params["as_of"]))
-        for sink in sinks:
-            sink.append(rows)
-        return None
-    if strategy == "day_window":
-        for sink in sinks:
-            day_window_backfill(source, sink, params.get("start", BACKFILL_START), params["as_of"])
-        return None
-    if strategy == "id_chunk":
-        for sink in sinks:
-            id_chunk_backfill(source, sink, params.get("key", "order_id"), params.get("start", 0),
-                              params.get("step", CHUNK_STEP), params.get("stop_at_gap", False))
-        return None
-    if strategy == "resume":
-        key = params.get("key", "order_id")
-        held = sinks[0].read(spark)
-        # the bound is fixed before the first write, so that all sinks get the same rows
-        top = None if held is None else held.agg(F.max(key)).first()[0]
-        above = F.lit(True) if top is None else F.col(key) >= top if params.get("inclusive") else F.col(key) > top
+        rows, midnight = to_detail(extract.since_midnight(source, params["as_of"])), extract.midnight(params["as_of"])
+        in_range = (F.col("create_time") >= ntz(midnight)) & (F.col("create_date") >= F.lit(midnight.date()))
+        load = lambda sink: sink.append_missing(rows, in_range)
+    elif strategy == "day_window":
+        load = lambda sink: day_window_backfill(source, sink, params.get("start", BACKFILL_START), params["as_of"])
+    elif strategy == "id_chunk":
+        load = lambda sink: id_chunk_backfill(source, sink, key, params.get("start", 0), params.get("step", CHUNK_STEP),
+                                              params.get("stop_at_gap", False))
+    elif strategy == "resume":
+        above = _beyond_all(spark, sinks, key, params.get("inclusive", False))
         rows = to_detail(source.filter(above))
-        for sink in sinks:
-            sink.append(rows)
-        return None
-    raise ValueError(f"unknown strategy {strategy!r}")
+        load = lambda sink: sink.append_missing(rows, above)
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    for sink in sinks:
+        load(sink)
+        if fail_after == sink.name:
+            raise SinkFailure(f"stopped after writing {sink.name}")
+    return None
+
+
+def _beyond_all(spark: SparkSession, sinks: Sequence, key: str, inclusive: bool):
+    """True for keys that at least one sink hasn't reached yet.
+
+    The bound is fixed before the first write, so that all sinks get the same
+    rows, and the sink that is furthest behind sets it, so that one which missed
+    an earlier load catches up.
+    """
+    tops = []
+    for sink in sinks:
+        held = sink.read(spark)
+        tops.append(None if held is None else held.agg(F.max(key)).first()[0])
+    if None in tops:
+        return F.lit(True)
+    return F.col(key) >= min(tops) if inclusive else F.col(key) > min(tops)
 
 
 # ---------------------------------------------------------------- queries
@@ -235,6 +253,9 @@ WHERE amount >= 10 AND order_id > coalesce((
 """)
 
 
+RECOVERY_SCHEMA = "sink string, rows long, expected_rows long, extra_rows long, missing_rows long"
+
+
 def failure_between_sinks_recovery(spark: SparkSession, root: str) -> DataFrame:
     """A bookmarked load that fails after its first sink, then its retry.
 
@@ -252,6 +273,8 @@ def failure_between_sinks_recovery(spark: SparkSession, root: str) -> DataFrame:
     except SinkFailure:
         pass
     result = bookmarked_load(spark, source, [warehouse, lake], log, "orders_to_wh", "shop_orders")
+    if result["hi"] is None:  # nothing in the source, so neither sink exists
+        return spark.createDataFrame([(s.name, 0, 0, 0, 0) for s in (warehouse, lake)], RECOVERY_SCHEMA)
     expected = to_detail(extract.after_position(source, result["lo"], "order_id", upto=result["hi"]))
     want = expected.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_want"))
     frames = []
@@ -367,3 +390,55 @@ SELECT *, CAST(create_time AS DATE) AS create_date FROM orders_ex
 WHERE amount >= 10 AND (order_id >= (SELECT max(order_id) FROM detail_target)
                         OR (SELECT max(order_id) FROM detail_target) IS NULL)
 """)
+
+
+def two_sink_load_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Five loads by as many strategies, each failing once between its two sinks and then run twice; what the sinks hold.
+
+    Returns the rows and their amount per load, sink and creation date.
+    """
+    run = new_run_folder(spark, "two-sinks")
+    orders, orders_ex = _order_source(spark, root), read_table(spark, root, "orders_ex")
+    log = RunLog(spark, f"{run}/runs", history=read_table(spark, root, "load_runs"))
+    loads = {
+        "bookmarked_detail_load": (orders, "bookmark", {"log": log, "job": "orders_to_wh", "source_name": "shop_orders"}),
+        "since_midnight_detail_load": (orders, "since_midnight", {"as_of": MIDNIGHT_AS_OF}),
+        "day_window_backfill_load": (orders_ex, "day_window", {"as_of": BACKFILL_AS_OF}),
+        "id_chunk_backfill_load": (orders_ex, "id_chunk", {}),
+        "resume_detail_load": (orders_ex, "resume", {}),
+    }
+    report = None
+    for load, (source, strategy, params) in loads.items():
+        sinks = [ParquetSink(f"{run}/{load}/warehouse", name="warehouse"),
+                 ParquetSink(f"{run}/{load}/parquet", partition_by=("create_date",), name="parquet")]
+        if strategy == "resume":
+            for sink in sinks:
+                sink.append(read_table(spark, root, "detail_target"))
+        for fail_after in ("warehouse", None, None):
+            try:
+                run_detail_job(spark, source, strategy, sinks, fail_after=fail_after, **params)
+            except SinkFailure:
+                pass
+        for sink in sinks:
+            held = (_read_or_empty(spark, sink, source).groupBy("create_date").agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
+                    .select(F.lit(load).alias("load"), F.lit(sink.name).alias("sink"), "create_date", "rows", "amount"))
+            report = held if report is None else report.union(held)
+    return report
+
+
+TWO_SINK_LOAD_RECOVERY_SQL = with_plain_amounts("""
+WITH loaded AS (
+  SELECT 'bookmarked_detail_load' AS load, amount, create_time FROM shop_orders WHERE order_id > coalesce((
+    SELECT hi_key FROM load_runs WHERE job = 'orders_to_wh' AND state = 'committed' AND hi_key IS NOT NULL
+    ORDER BY run_id DESC LIMIT 1), -9223372036854775808)
+  UNION ALL SELECT 'since_midnight_detail_load', amount, create_time FROM shop_orders WHERE create_time >= TIMESTAMP '2022-06-20'
+  UNION ALL SELECT 'day_window_backfill_load', amount, create_time FROM orders_ex
+            WHERE create_time >= TIMESTAMP '2022-03-12' AND create_time < TIMESTAMP '2022-07-01'
+  UNION ALL SELECT 'id_chunk_backfill_load', amount, create_time FROM orders_ex WHERE order_id >= 0
+  UNION ALL SELECT 'resume_detail_load', amount, create_time FROM orders_ex
+            WHERE order_id > coalesce((SELECT max(order_id) FROM detail_target), -9223372036854775808)),
+held AS (SELECT load, CAST(create_time AS DATE) AS create_date, amount FROM loaded WHERE amount >= 10
+         UNION ALL SELECT 'resume_detail_load', create_date, amount FROM detail_target)
+SELECT load, sink, create_date, count(*) AS rows, sum(amount) AS amount
+FROM held, (VALUES ('warehouse'), ('parquet')) AS sinks(sink) GROUP BY load, sink, create_date
+""")

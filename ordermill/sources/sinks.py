@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermill.session import new_run_folder
 
@@ -86,9 +87,21 @@ class ParquetSink(Sink):
             return None
 
 
+def add_new_columns(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Give catalog table ``table`` the columns of ``schema`` that it lacks; its older rows hold NULL there."""
+    known = {c.lower() for c in spark.table(table).columns}
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+
+
 @dataclass
 class CatalogSink(Sink):
-    """A table found by its catalog name, created on the first append."""
+    """A table found by its catalog name, created on the first append.
+
+    Columns that the rows have and the table lacks are added to the table;
+    those that only the table has are NULL in the new rows.
+    """
 
     table: str
     partition_by: tuple[str, ...] = ()
@@ -97,7 +110,10 @@ class CatalogSink(Sink):
     def append(self, df: DataFrame) -> None:
         spark = df.sparkSession
         if spark.catalog.tableExists(self.table):
-            df.select(*spark.table(self.table).columns).write.insertInto(self.table)
+            add_new_columns(spark, self.table, df.schema)
+            held = {c.lower() for c in df.columns}
+            df.select(*[F.col(f.name) if f.name.lower() in held else F.lit(None).cast(f.dataType).alias(f.name)
+                        for f in spark.table(self.table).schema]).write.insertInto(self.table)
         else:
             writer = df.write.mode("append").format("parquet")
             if self.partition_by:
