@@ -40,12 +40,15 @@ def summary_rollups(summary: DataFrame) -> DataFrame:
     expansion into four grouping levels runs on one row per group instead of
     one per order.  ``level`` is 3 for (status, city, date), 2 for (city, date),
     1 for date and 0 for the grand total; it tells a subtotal from a NULL key.
+    The grand total is there even if the summary is empty.
     """
-    rolled = (summary.rollup("create_date", "city", "status")
+    spark = summary.sparkSession
+    nothing = spark.range(1).select(*[F.lit(0 if f.name == "order_count" else None).cast(f.dataType).alias(f.name) for f in summary.schema], F.lit(0).alias("_real"))
+    rolled = (summary.withColumn("_real", F.lit(1)).union(nothing).rollup("create_date", "city", "status")
               .agg(F.sum("order_count").cast("bigint").alias("order_count"),
                    F.sum("good_count").cast("bigint").alias("good_count"),
-                   F.sum("amount").alias("amount"),
+                   F.sum("amount").alias("amount"), F.max("_real").alias("_real"),
                    F.grouping_id().alias("_gid")))
     level = (F.lit(3) - F.bit_count(F.col("_gid"))).cast("int")
-    return rolled.select(level.alias("level"), "status", "city", "create_date",
+    return rolled.withColumn("level", level).filter("_real = 1 or level = 0").select("level", "status", "city", "create_date",
                          "order_count", "good_count", "amount")

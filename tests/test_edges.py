@@ -1,6 +1,7 @@
 """Extraction semantics on hand-made edge rows, error bounds, time zones and pushdown."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,3 +203,11 @@ def test_detail_job_strategies(spark, edges):
     bm = ParquetSink(f"{run}/bm")
     out = loads.run_detail_job(spark, edges, "bookmark", [bm], log=RunLog(spark, f"{run}/runs"), job="j")
     assert out["rows_written"] == 7
+
+
+def test_jobs_on_empty_tables(spark, tmp_path):
+    for name, source in (("shop_orders", "shop_orders"), ("detail_target", "detail_target"), ("load_runs", "load_runs")):
+        read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), source).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert quality.order_constraint_violations(spark, str(tmp_path)).collect() == []
+    assert [(r.level, r.order_count, r.amount) for r in reports.summary_with_rollups(spark, str(tmp_path)).collect()] == [(0, 0, None)]
+    assert [tuple(r)[1:] for r in loads.failure_between_sinks_recovery(spark, str(tmp_path)).collect()] == [(0, 0, 0, 0)] * 2
