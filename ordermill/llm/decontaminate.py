@@ -34,13 +34,10 @@ def _shingle(words: str, at: str, k: int) -> Column:
 
 
 def _simhash(rows: DataFrame, keys: list[str], words: str) -> DataFrame:
-    """Add ``simhash``: bit b is set if more words have hashes with bit b than without."""
-    each = rows.select(*keys, F.explode(words).alias("w")).select(*keys, F.xxhash64("w").alias("h"))
-    sums = each.groupBy(*keys).agg(*[F.sum(F.getbit("h", F.lit(b)).cast("int") * 2 - 1).alias(f"s{b}") for b in range(64)])
-    total = F.lit(0).cast("long")
-    for b in range(64):
-        total = total.bitwiseOR(F.shiftleft((F.col(f"s{b}") > 0).cast("long"), b))
-    return sums.select(*keys, total.alias("simhash"))
+    """``keys`` and ``simhash``: bit b is set if over half the words have hashes with bit b."""
+    majority = ("aggregate(sequence(0, 63), 0L, (sum, b) -> sum | if(2 * size(filter(hashes, h -> getbit(h, b) = 1)) > size(hashes), shiftleft(1L, b), 0L))")
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return rows.select(*keys, hashes.alias("hashes")).select(*keys, F.expr(majority).alias("simhash"))
 
 
 def _blocks(simhash: str) -> Column:
