@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrow_text import pieces
 from ordermill.llm.stored import stored
 
-#: Words of one shard; its arrays take about 60 bytes a word.  Larger shards find more repeats before the shuffle.
-SHARD = 1 << 22
+#: Words of one shard; its arrays take about 30 bytes a word.  Larger shards find more repeats before the shuffle.
+SHARD = 1 << 23
 #: A byte that no UTF-8 text holds marks the gap between two pieces of text.
 GAP = b"\xff"
 _BYTES = bytes(255 if c in b".,;:!?\n\v\f\r" else ord(chr(c).lower()) if c < 128 else c for c in range(256))
@@ -51,13 +51,16 @@ class PhraseIndex:
     """
 
     def __init__(self, text: np.ndarray):
-        text = np.concatenate([[0], text, [0]], dtype=np.int64)
+        text = np.concatenate([[0], text, [0]], dtype=np.int32)
         self.forwards, self.backwards = self._transform(text), self._transform(text[::-1])
         self.counts = np.bincount(text)
 
     @staticmethod
     def _transform(text: np.ndarray) -> np.ndarray:
-        return np.roll(text, 1).astype(np.int32)[np.argsort(text << 32 | np.roll(text, -1), kind="stable")]
+        pairs = text.astype(np.int64)
+        pairs <<= 32
+        pairs |= np.roll(text, -1)
+        return np.roll(text, 1)[np.argsort(pairs, kind="stable")]
 
     @staticmethod
     def extend(transform: np.ndarray, start: np.ndarray, n: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -68,8 +71,14 @@ class PhraseIndex:
         its count and where it begins in the other transform.
         """
         begins = np.cumsum(n) - n
-        which = np.repeat(np.arange(len(n)), n)
-        found, times = np.unique(which << 32 | transform[np.arange(len(which)) + (start - begins)[which]], return_counts=True)
+        rows = np.repeat((start - begins).astype(np.int32), n)
+        rows += np.arange(len(rows), dtype=np.int32)
+        pairs = np.repeat(np.arange(len(n)) << 32, n)  # interval and word; worked on in place, as this is the largest array
+        pairs |= transform[rows]
+        del rows
+        pairs.sort()
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        times, found = np.diff(first, append=len(pairs)), pairs[first]
         source, word = found >> 32, found & 0xFFFFFFFF
         at = other[source] + np.cumsum(times) - times - begins[source]  # smaller words come first there
         held = word > 0
