@@ -61,11 +61,13 @@ def starts(links: DataFrame) -> DataFrame:
     """
     def follow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            out = []
             for conv_id, block, found in zip(frame["conv_id"], frame["block"], frame["found"]):
                 start = {}
                 for link in found:
                     start[link["turn"]] = start.get(link["back"], link["back"])
-                yield pd.DataFrame({"conv_id": conv_id, "turn": list(start), "start": list(start.values()), "open": [s // BLOCK < block for s in start.values()]})
+                out += [(conv_id, turn, s, s // BLOCK < block) for turn, s in start.items()]
+            yield pd.DataFrame(out, columns=["conv_id", "turn", "start", "open"])
 
     blocks = (links.groupBy("conv_id", F.floor(F.col("turn") / BLOCK).alias("block"))
               .agg(F.array_sort(F.collect_list(F.struct("turn", "back"))).alias("found")))
