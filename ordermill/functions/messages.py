@@ -49,6 +49,23 @@ def _time(variant: Column, name: str) -> Column:
     return F.when(ok, text.try_cast("timestamp_ntz"))
 
 
+def with_json_object(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``value_text``, ``_v``, its parsed JSON, and ``_obj``, whether the text is exactly one JSON object.
+
+    If an object gives a name twice, the last value counts; for that, the session
+    setting ``spark.sql.variant.allowDuplicateKeys`` is switched on.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores what follows a complete value.  Inside an array, and
+    # followed by the text's own checksum, a value with anything after it fails.
+    check = F.crc32("value_text")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value_text"), F.lit(","), check.cast("string"), F.lit("]")))
+    variant = F.when(F.try_variant_get(F.col("_list"), "$[1]", "bigint") == check,
+                     F.try_variant_get(F.col("_list"), "$[0]", "variant"))
+    return (df.withColumn("value_text", value_text(value)).withColumn("_list", listed).withColumn("_v", variant)
+            .withColumn("_obj", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))).drop("_list"))
+
+
 def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``value_text``, ``reason`` and the parsed order fields.
 
@@ -62,15 +79,6 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
     If an object gives a name twice, the last value counts; for that, the session
     setting ``spark.sql.variant.allowDuplicateKeys`` is switched on.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = value_text(value)
-    # The parser ignores what follows a complete value.  Inside an array, and
-    # followed by the text's own checksum, a value with anything after it fails.
-    check = F.crc32("value_text")
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value_text"), F.lit(","), check.cast("string"), F.lit("]")))
-    variant = F.when(F.try_variant_get(F.col("_list"), "$[1]", "bigint") == check,
-                     F.try_variant_get(F.col("_list"), "$[0]", "variant"))
-    is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     v = F.col("_v")
     creator_t = _field_type(v, "creator_id")
     complete = (_is_text(v, "user_mail") & _is_text(v, "status") & _is_text(v, "city")
@@ -80,23 +88,20 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
                 & (creator_t.isNull() | creator_t.isin("VOID", *_INTEGER_TYPES)))
     reason = (F.when(F.col(value).isNull(), F.lit(NULL_VALUE))
               .when(F.col("value_text").isNull(), F.lit(BAD_UTF8))
-              .when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit(NOT_JSON))
+              .when(~F.col("_obj"), F.lit(NOT_JSON))
               .when(~F.coalesce(F.col("_complete"), F.lit(False)), F.lit(INCOMPLETE)))
     ok = F.col("reason").isNull()
-    parsed = (df.withColumn("value_text", text)
-              .withColumn("_list", listed)
-              .withColumn("_v", variant)
-              .withColumn("_obj", is_object)
+    parsed = (with_json_object(df, value)
               .withColumn("_create", _time(v, "create_time"))
               .withColumn("_update", _time(v, "update_time"))
               .withColumn("_complete", complete)
               .withColumn("reason", reason)
               .select(*df.columns, "value_text", "reason",
                       *[_field(v, f, ok) for f in MESSAGE_ORDER_SCHEMA.fields]))
-    return _materialized(parsed)
+    return materialized(parsed)
 
 
-def _materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame) -> DataFrame:
     """Pass rows through a generator so later filters stay above the parse.
 
     A filter on ``reason`` would otherwise be pushed below the projections,
@@ -117,6 +122,26 @@ def _field(v: Column, field, ok: Column) -> Column:
     return F.when(ok, value).alias(field.name)
 
 
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def numbers_from_text(messages: DataFrame, fields: tuple[str, ...] = ("good_count", "amount", "creator_id")) -> DataFrame:
+    """The messages of which a JSON string in one of ``fields`` is wholly a number, with that number in its place in ``value``.
+
+    The number is added at the end of the object, where it counts instead of the
+    earlier value of the same name; the rest of the text stays as it was sent.
+    """
+    parsed = with_json_object(messages)
+    added = []
+    for name in fields:
+        text = F.try_variant_get(F.col("_v"), f"$.{name}", "string")
+        added.append(F.when(_is_text(F.col("_v"), name) & text.rlike(JSON_NUMBER), F.concat(F.lit(f', "{name}": '), text)))
+    found = materialized(parsed.withColumn("_added", F.when(F.col("_obj"), F.concat_ws("", *added))).select(*messages.columns, "value_text", "_added"))
+    open_end = F.regexp_replace("value_text", r"\}[ \t\r\n]*\z", "")
+    return (found.filter("_added != ''").withColumn("value", F.encode(F.concat(open_end, "_added", F.lit("}")), "UTF-8"))
+            .select(*messages.columns))
+
+
 def encode_order_json(df: DataFrame, columns: list[str]) -> Column:
     """One flat JSON object per row, timestamps as ``yyyy-MM-dd HH:mm:ss`` text.
 

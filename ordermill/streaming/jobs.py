@@ -31,7 +31,7 @@ from ordermill.streaming.upsert import current_rows, upsert_stream
 ORDER_TOPIC = "shop-orders"
 
 
-def _await(query) -> None:
+def await_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -66,7 +66,7 @@ def orders_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """Publish every shop_orders row to the order topic and read the messages back."""
     run = new_run_folder(spark, "to-topic")
     orders = read_table_stream(spark, f"{root.rstrip('/')}/shop_orders.parquet", ORDER_SCHEMA)
-    _await(publish_orders(orders, f"{run}/checkpoint", capture_folder=f"{run}/topic"))
+    await_end(publish_orders(orders, f"{run}/checkpoint", capture_folder=f"{run}/topic"))
     captured = spark.read.parquet(f"{run}/topic")
     parsed = F.from_json(F.col("value").cast("string"), READ_BACK_SCHEMA, {"allowNonNumericNumbers": "true"})
     return captured.select(parsed.alias("m")).select("m.*")
@@ -93,6 +93,36 @@ def _not_held(rows: DataFrame, sink: Sink, lo: int, hi: int) -> DataFrame:
     return rows.join(held.filter(F.col("offset").between(lo, hi)).select(*POSITION), POSITION, "left_anti")
 
 
+def store_parsed(batch: DataFrame, orders: Sink, quarantine: Sink | None, highest: int | None = None) -> int | None:
+    """Add parsed messages to the order table and the quarantine, except those whose position they hold; returns the highest order id given out.
+
+    ``highest`` is the highest id in use; by default it is read from the table.
+    Without a quarantine, messages that are no order are left out.
+    """
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # one row per topic partition
+        spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), (F.max("offset") - F.min("offset") + 1).alias("n"))
+        lo, hi, width = spans.agg(F.min("lo"), F.max(F.col("lo") + F.col("n") - 1), F.sum("n")).first()
+        if lo is None:
+            return highest
+        if highest is None:
+            held = orders.read(batch.sparkSession)
+            highest = held and held.agg(F.max("order_id")).first()[0] or 0
+        up_to_here = F.sum("n").over(Window.orderBy("topic", "partition"))
+        first_ids = spans.select("topic", "partition", "lo", (F.lit(highest + 1) + up_to_here - F.col("n")).alias("first_id"))
+        good = _not_held(batch.filter(F.col("reason").isNull()).select(*POSITION, *MESSAGE_ORDER_COLUMNS), orders, lo, hi)
+        orders.append(good.join(first_ids, ["topic", "partition"])
+                      .select((F.col("first_id") + F.col("offset") - F.col("lo")).alias("order_id"), *MESSAGE_ORDER_COLUMNS, *POSITION))
+        if quarantine is not None:
+            text = F.when(~F.col("reason").isin("null_value", "bad_utf8"), F.col("value_text"))
+            quarantine.append(_not_held(batch.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", text.alias("value_text")),
+                                        quarantine, lo, hi))
+        return highest + width
+    finally:
+        batch.unpersist()
+
+
 def consume_orders(messages: DataFrame, orders: Sink, quarantine: Sink, checkpoint: str):
     """Start a stream that inserts complete orders into one sink and keeps the rejected messages in another.
 
@@ -106,27 +136,7 @@ def consume_orders(messages: DataFrame, orders: Sink, quarantine: Sink, checkpoi
 
     def write(batch: DataFrame, batch_id: int) -> None:
         nonlocal highest
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # one row per topic partition
-            spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), (F.max("offset") - F.min("offset") + 1).alias("n"))
-            lo, hi, width = spans.agg(F.min("lo"), F.max(F.col("lo") + F.col("n") - 1), F.sum("n")).first()
-            if lo is None:
-                return
-            if highest is None:
-                held = orders.read(batch.sparkSession)
-                highest = held and held.agg(F.max("order_id")).first()[0] or 0
-            up_to_here = F.sum("n").over(Window.orderBy("topic", "partition"))
-            first_ids = spans.select("topic", "partition", "lo", (F.lit(highest + 1) + up_to_here - F.col("n")).alias("first_id"))
-            good = _not_held(batch.filter(F.col("reason").isNull()).select(*POSITION, *MESSAGE_ORDER_COLUMNS), orders, lo, hi)
-            orders.append(good.join(first_ids, ["topic", "partition"])
-                          .select((F.col("first_id") + F.col("offset") - F.col("lo")).alias("order_id"), *MESSAGE_ORDER_COLUMNS, *POSITION))
-            text = F.when(~F.col("reason").isin("null_value", "bad_utf8"), F.col("value_text"))
-            quarantine.append(_not_held(batch.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", text.alias("value_text")),
-                                        quarantine, lo, hi))
-            highest += width
-        finally:
-            batch.unpersist()
+        highest = store_parsed(batch, orders, quarantine, highest)
 
     return (parse_order_messages(messages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -135,7 +145,7 @@ def consume_orders(messages: DataFrame, orders: Sink, quarantine: Sink, checkpoi
 def topic_to_order_table(spark: SparkSession, root: str) -> DataFrame:
     """Consume the topic into the operational order table; quarantine incomplete messages."""
     run = new_run_folder(spark, "from-topic")
-    _await(consume_orders(captured_topic(spark, root), ParquetSink(f"{run}/order"), ParquetSink(f"{run}/quarantine"), f"{run}/checkpoint"))
+    await_end(consume_orders(captured_topic(spark, root), ParquetSink(f"{run}/order"), ParquetSink(f"{run}/quarantine"), f"{run}/checkpoint"))
     schema = StructType([StructField("order_id", LongType()), *MESSAGE_ORDER_SCHEMA.fields])
     return read_landed(spark, f"{run}/order", schema)
 
@@ -154,7 +164,7 @@ def stream_detail_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Land complete orders passing the amount rule as Parquet split by create_date."""
     run = new_run_folder(spark, "stream-detail")
     detail = message_detail(complete_order_stream(captured_topic(spark, root)).select(*MESSAGE_ORDER_COLUMNS))
-    _await(detail.writeStream.format("parquet").partitionBy("create_date").option("path", f"{run}/detail")
+    await_end(detail.writeStream.format("parquet").partitionBy("create_date").option("path", f"{run}/detail")
            .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     return read_landed(spark, f"{run}/detail", detail.schema).select(*MESSAGE_ORDER_COLUMNS, "create_date")
 
@@ -176,7 +186,7 @@ def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("order_count"),
                     F.sum("good_count").cast("bigint").alias("good_count"),
                     F.sum("amount").alias("amount")))
-    _await(upsert_stream(changes, f"{run}/summary", f"{run}/checkpoint", "create_date"))
+    await_end(upsert_stream(changes, f"{run}/summary", f"{run}/checkpoint", "create_date"))
     return current_rows(spark, f"{run}/summary", ["status", "city", "create_date"], changes.schema).select(
         "status", "city", "order_count", "good_count", "amount", "create_date")
 
@@ -200,7 +210,7 @@ def stream_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
                .select(F.col("w.start").alias("window_start"), "status", "orders", "amount",
                        F.to_date(F.col("w.start")).alias("window_date")))
-    _await(upsert_stream(changes, f"{run}/hourly", f"{run}/checkpoint", "window_date"))
+    await_end(upsert_stream(changes, f"{run}/hourly", f"{run}/checkpoint", "window_date"))
     return current_rows(spark, f"{run}/hourly", ["window_start", "status"], changes.schema).select(
         "window_start", "status", "orders", "amount")
 
@@ -231,7 +241,7 @@ def stream_late_order_audit(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "stream-late-orders")
     detail = message_detail(complete_order_stream(captured_topic(spark, root)))
     changes = late_orders_by_day(detail, read_table(spark, root, "summary_publications"))
-    _await(upsert_stream(changes, f"{run}/days", f"{run}/checkpoint"))
+    await_end(upsert_stream(changes, f"{run}/days", f"{run}/checkpoint"))
     return current_rows(spark, f"{run}/days", ["create_date"], changes.schema)
 
 
@@ -282,7 +292,7 @@ def current_orders(spark: SparkSession, path: str) -> DataFrame:
 def stream_order_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Keep one current row per (user_mail, creator_id) from the topic stream."""
     run = new_run_folder(spark, "stream-upsert")
-    _await(upsert_orders(captured_topic(spark, root), f"{run}/orders", f"{run}/checkpoint"))
+    await_end(upsert_orders(captured_topic(spark, root), f"{run}/orders", f"{run}/checkpoint"))
     return current_orders(spark, f"{run}/orders")
 
 
@@ -303,7 +313,7 @@ def stream_buyer_sessions(spark: SparkSession, root: str) -> DataFrame:
     """
     run = new_run_folder(spark, "stream-sessions")
     landed = complete_order_stream(captured_topic(spark, root)).select("user_mail", "update_time")
-    _await(landed.writeStream.format("parquet").option("path", f"{run}/orders")
+    await_end(landed.writeStream.format("parquet").option("path", f"{run}/orders")
            .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     return sessions(read_landed(spark, f"{run}/orders", landed.schema), "user_mail", "update_time", 30)
 
