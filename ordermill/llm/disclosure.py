@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -214,10 +215,26 @@ def personal_data(docs: DataFrame, certainty: float = 0.5, contexts: int = 3) ->
 
 
 def sanitised(text: str, spans: str) -> str:
-    """``text`` with every span replaced by its kind, like ``<email>``; terms are removed."""
+    """``text`` with every span replaced by its kind, like ``<email>``; terms are removed.  Spans that overlap are replaced as one."""
     out, at = [], 0
     for kind, start, end in (s.split(":") for s in spans.split(",") if s):
         if int(start) >= at:
             out += [text[at:int(start)], "" if kind == TERM else f"<{kind}>"]
-            at = int(end)
+        at = max(at, int(end))
     return "".join(out) + text[at:]
+
+
+def sanitised_documents(docs: DataFrame, certainty: float = 0.5, contexts: int = 3) -> DataFrame:
+    """The rows of ``docs``, with all columns, personal data and revealing words taken out of ``text`` (see ``personal_data``).
+
+    Every row gets the spans of its own text, whether its doc_id is repeated or
+    null.  A null text stays null.  No documents give no rows.
+    """
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else sanitised(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    text = F.col("doc").getField("text").cast("string")
+    found = personal_data(rows.select(F.col("row").alias("doc_id"), text.alias("text")), certainty, contexts).select(F.col("doc_id").alias("row"), "spans")
+    return rows.join(found, "row").select(*[clean(text, F.col("spans")).alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])

@@ -74,6 +74,11 @@ def tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select("key", "mean", F.round("tilt", 7).alias("tilt"))
 
 
+def source_key(source: Column) -> Column:
+    """The source as text that is never null, different for a null and an empty one."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
 def mixed_copies(docs: DataFrame) -> DataFrame:
     """How often the mix takes each row of ``docs``: doc_id, size, source_size, target, ``copies`` and ``taken`` (words, repeats counted).
 
@@ -81,11 +86,16 @@ def mixed_copies(docs: DataFrame) -> DataFrame:
     left out of the mix (no copies), as is an empty one.  A null source is a
     source of its own.  An empty table gives no rows.  Each source comes within
     about one short document of its target; copies depend on nothing but the
-    data, so reruns agree.
+    data, so reruns agree.  Rows of a source with the same doc_id and size, a
+    null doc_id included, are all taken equally often.
     """
-    # source is nullable, key isn't
+    return _copies(docs).select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _copies(docs: DataFrame) -> DataFrame:
+    """Copies of every row; doc_id, ``key`` and size settle them."""
     sizes = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"))
-                   .withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))), "sizes")
+                   .withColumn("key", source_key(F.col("source"))), "sizes")
     targets = stored(source_targets(sizes), "targets")
     rate = F.least(F.lit(float(MOST)), F.exp(F.least(F.col("tilt") * F.col("size") / F.col("mean"), F.lit(40.0))))
     draw = F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 30)) / (1 << 30)
@@ -111,10 +121,12 @@ def mixed_copies(docs: DataFrame) -> DataFrame:
         rows = (rows.join(change, ["key", "cell"], "left")
                 .withColumn("copies", F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(MOST), F.col("copies") + F.coalesce("change", F.lit(0))))).otherwise(0))
                 .drop("change").select("doc_id", "key", "size", "source_size", "target", "copies", "cell"))
-    return rows.select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return rows
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The mix itself: the rows of ``docs``, with all columns, each as often as ``mixed_copies`` says."""
-    copies = mixed_copies(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    """The mix itself: the rows of ``docs``, with all columns, each as often as ``mixed_copies`` says, those without doc_id included."""
+    copies = _copies(docs).filter("copies > 0").select("doc_id", "key", "size", "copies").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), source_key(F.col("source")).alias("source_key"), word_count(F.col("text")).alias("words"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("source_key") == F.col("key")) & (F.col("words") == F.col("size"))
+    return rows.join(copies, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from ordermill.llm.disclosure import KINDS, base_spans, personal_data, sanitised
+from ordermill.llm.disclosure import KINDS, base_spans, personal_data, sanitised, sanitised_documents
 from tests.llm.helpers import frame, sentence
 
 
@@ -94,3 +94,17 @@ def test_a_signature_under_many_texts_counts_for_each(spark):
 
 def test_no_documents(spark):
     assert personal_data(frame(spark, [])).collect() == []
+
+
+def test_overlapping_spans_leave_nothing():
+    assert sanitised("abcdefg", "email:0:3,phone:2:5,term:5:6") == "<email>g"
+
+
+def test_documents_without_personal_data(spark):
+    """Rows with a repeated or no doc_id keep their own text."""
+    rng = random.Random(5)
+    texts = [" ".join([*sentence(rng, 10), "zorblatt", "zo@firm.example", *sentence(rng, 10)]) for _ in range(6)]
+    rows = [(None if i % 2 else 7, t, i, "x") for i, t in enumerate([*texts, "plain words", None, ""])]
+    got = sorted(sanitised_documents(frame(spark, rows, "doc_id long, text string, row long, spans string")).collect(), key=lambda r: r.row)
+    want = [t.replace("zorblatt", "").replace("zo@firm.example", "<email>") for t in texts] + ["plain words", None, ""]
+    assert [tuple(r) for r in got] == [(d, w, i, x) for (d, _, i, x), w in zip(rows, want)]

@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -62,3 +62,18 @@ def test_sources_reach_their_targets(spark):
 def test_no_words_and_no_documents(spark):
     assert [r.taken for r in mixed_copies(spark.createDataFrame([(1, None, None, None), (2, " ", "a", None)], SCHEMA)).collect()] == [0, 0]
     assert mixed_copies(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_the_mix_takes_every_row_as_often_as_told(spark):
+    """Rows without doc_id, rows that share one, and columns named like those of the operator."""
+    rng = random.Random(6)
+    rows = [(None if d % 5 == 0 else d // 2, " ".join(["w"] * rng.randrange(0, 30)), [None, "", "a", "b"][d % 4], d, "x", "y") for d in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies long, size string, key string")
+    told = Counter()
+    for r in mixed_copies(docs).collect():
+        told[r.doc_id, r.size] += r.copies
+    got = mixed(docs)
+    assert got.columns == docs.columns
+    taken = got.collect()
+    assert Counter((r.doc_id, len(r.text.split())) for r in taken) == +told
+    assert any(r.doc_id is None for r in taken) and {tuple(r) for r in taken} <= set(rows)
