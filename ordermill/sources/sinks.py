@@ -27,6 +27,26 @@ def _range(df: DataFrame, key: str, lo, hi) -> DataFrame:
     return df.filter(cond)
 
 
+def _differing(df: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The rows of both whose number of equal rows in ``df`` is above that in ``held``; None if there are none.
+
+    Rows are counted by a 128-bit hash, so that only these are shuffled whole.
+    """
+    def hashed(rows: DataFrame) -> DataFrame:
+        # a hash passes over nulls, so it also takes in which columns are null
+        values = [*rows.columns, *[F.col(c).isNull() for c in rows.columns]]
+        return rows.withColumns({"_h": F.xxhash64(*values), "_g": F.xxhash64(F.lit(1), *values)})
+
+    df, held = hashed(df), hashed(held)
+    counts = df.select("_h", "_g", F.lit(1).alias("n")).union(held.select("_h", "_g", F.lit(-1).alias("n")))
+    path = new_run_folder(df.sparkSession, "differing-rows")
+    counts.groupBy("_h", "_g").agg(F.sum("n").alias("n")).filter("n > 0").select("_h", "_g").write.parquet(path)
+    more = df.sparkSession.read.schema("_h long, _g long").parquet(path)
+    if more.isEmpty():
+        return None
+    return tuple(rows.join(more, ["_h", "_g"], "left_semi").drop("_h", "_g") for rows in (df, held))
+
+
 class Sink:
     """What all sinks share, given their ``read`` and ``append``."""
 
@@ -50,8 +70,11 @@ class Sink:
             self.append(df)
             return df
         same = [(F.col(f.name) if f.name in held.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in df.schema]
+        differing = _differing(df, held.select(*same))
+        if differing is None:
+            return df.limit(0)
         path = new_run_folder(spark, "missing-rows")
-        df.exceptAll(held.select(*same)).write.parquet(path)
+        differing[0].exceptAll(differing[1]).write.parquet(path)
         rows = spark.read.schema(df.schema).parquet(path)
         self.append(rows)
         return rows

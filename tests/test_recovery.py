@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.operators.summary import to_detail
 from ordermill.plans import loads, warehouse
@@ -39,6 +40,18 @@ def test_failure_between_sinks(spark, strategy):
         assert [sorted(r.order_id for r in s.read(spark).collect()) for s in sinks] == [want, want]
 
 
+def test_only_missing_rows_are_written_again(spark):
+    sink = ParquetSink(f"{new_run_folder(spark, 't-missing')}/a")
+    schema, nan = "a string, b string, c double", float("nan")
+    rows = [(None, "x", nan), ("x", None, 0.0), ("x", None, 0.0), (None, None, None)]
+    sink.append(spark.createDataFrame(rows, schema))
+    files = sorted(sink.read(spark).inputFiles())
+    assert sink.append_missing(spark.createDataFrame([*rows[:3], (None, None, None)], schema), F.lit(True)).collect() == []
+    assert sorted(sink.read(spark).inputFiles()) == files
+    more = sink.append_missing(spark.createDataFrame([*rows, ("x", None, -0.0), ("y", None, 0.0)], schema), F.lit(True)).collect()
+    assert sorted(r.a for r in more) == ["x", "y"] and sink.read(spark).count() == 6
+
+
 def test_new_source_column_matches_sql(spark, root, con_for):
     assert_same(warehouse.new_source_column_load(spark, root), con_for(root), warehouse.NEW_SOURCE_COLUMN_LOAD_SQL)
 
